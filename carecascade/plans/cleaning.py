@@ -26,13 +26,15 @@ def register_clean(spark: SparkSession, root: str, out: str | None = None,
     for name in tables:
         path = f"{target}/{name}"
         reg.cleaned(name).write.mode("overwrite").parquet(path)
-        read = reg.raw(name).groupBy().count().select(F.col("count").alias("rows_read"))
-        kept = spark.read.parquet(path).groupBy().count().select(F.col("count").alias("rows_kept"))
-        parts.append(read.crossJoin(kept).select(F.lit(name).alias("table"), "rows_read", "rows_kept"))
-    out_df = parts[0]
+        parts.append(reg.raw(name).select(F.lit(name).alias("table"), F.lit(1).alias("_read"),
+                                          F.lit(0).alias("_kept")))
+        parts.append(spark.read.parquet(path).select(F.lit(name).alias("table"), F.lit(0).alias("_read"),
+                                                     F.lit(1).alias("_kept")))
+    both = parts[0]
     for part in parts[1:]:
-        out_df = out_df.unionByName(part)
-    return out_df
+        both = both.unionByName(part)
+    return both.groupBy("table").agg(F.sum("_read").cast("long").alias("rows_read"),
+                                     F.sum("_kept").cast("long").alias("rows_kept"))
 
 
 def duplicate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
