@@ -62,6 +62,6 @@ def frequency_table(df: DataFrame, col: str, order: Column | None = None) -> Dat
     cums = F.sum("freq").over(running)
     return (counted.withColumn("cums", cums).withColumn("_total", total)
             .select(col, "freq",
-                    F.round(F.col("freq") * 100.0 / F.col("_total"), 2).alias("perc"),
+                    percent(F.col("freq"), F.col("_total")).alias("perc"),
                     "cums",
-                    F.round(F.col("cums") * 100.0 / F.col("_total"), 2).alias("cump")))
+                    percent(F.col("cums"), F.col("_total")).alias("cump")))
