@@ -215,3 +215,27 @@ def cohort_last_visit(spark: SparkSession, root: str, start: str = "2016-01-01",
     latest = top_per_key(rows, ["patient", "report_year"],
                          [F.col("visit_dmy"), F.col("next_visit_dmy"), F.col("tb_status")])
     return latest.select("patient", "report_year", "visit_dmy", "next_visit_dmy", "miss_app_days", "enrol_date")
+
+
+# ---------------------------------------------------------------- trends
+
+def enrolment_points(reg: Register) -> DataFrame:
+    """Quarterly enrolments per facility as trend points ``(facility, quarter, x, y)``, x = 4*year + quarter."""
+    pats = reg.patients.filter(F.col("enrol_date").isNotNull())
+    return pats.groupBy("facility", quarter_label(F.col("enrol_date")).alias("quarter"),
+                        (F.year("enrol_date") * 4 + F.quarter("enrol_date")).alias("x")) \
+        .agg(F.count(F.lit(1)).alias("y"))
+
+
+def enrolment_quadratic_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Degree-two least-squares trend of quarterly enrolments per facility, as fitted values."""
+    from carecascade.operators.trends import quadratic_trend
+    pts = enrolment_points(Register(spark, root))
+    return quadratic_trend(pts, ["facility"], "x", "y").select("facility", "quarter", "x", "y", "fitted")
+
+
+def enrolment_loess_trend(spark: SparkSession, root: str, span: float = 0.75) -> DataFrame:
+    """Local quadratic (loess) trend of quarterly enrolments per facility, as fitted values."""
+    from carecascade.operators.trends import loess_trend
+    pts = enrolment_points(Register(spark, root))
+    return loess_trend(pts, ["facility"], "x", "y", span).select("facility", "quarter", "x", "y", "fitted")
