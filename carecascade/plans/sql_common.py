@@ -115,3 +115,53 @@ def with_register(body: str) -> str:
     if body.upper().startswith("SELECT"):
         return f"WITH {CLEAN_CTES}\n{body}"
     return f"WITH {CLEAN_CTES},\n{body}"
+
+
+def blank_null(col: str) -> str:
+    """SQL for export text trimmed, '' as null."""
+    t = trimmed(col)
+    return f"(CASE WHEN {t} = '' THEN NULL ELSE {t} END)"
+
+
+def folder_date_sql(col: str) -> str:
+    """SQL for the enrolment month coded as yy/MM after the second '/' of a folder number."""
+    code = f"regexp_extract({col}, '^[^/]*/[^/]*/(.{{5}})', 1)"
+    text = f"'20' || substr({code}, 1, 2) || '-' || substr({code}, 4, 2) || '-01'"
+    return f"(CASE WHEN regexp_full_match({code}, '\\d{{2}}/\\d{{2}}') THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END)"
+
+
+def quarter_sql(col: str) -> str:
+    """SQL for the yyyy-Qn label of a date."""
+    return f"(CAST(year({col}) AS VARCHAR) || '-Q' || CAST(quarter({col}) AS VARCHAR))"
+
+
+def pct_sql(n: str, d: str) -> str:
+    """SQL for 100*n/d rounded half-even to 2 places, null on a zero base."""
+    return f"(round_even(10000.0 * {n} / NULLIF({d}, 0), 0) / 100)"
+
+
+LINE_LIST_TEXT = ["folder_number", "facility", "gender", "active", "outcome", "prior_art", "method_into_art",
+                  "last_art_visit_code", "last_art_prescription_code", "last_cr_ag_result"]
+LINE_LIST_DATES = ["date_of_birth", "outcome_date", "art_start_date", "first_visit_date", "last_art_visit_date",
+                   "last_art_next_appointment_date", "last_art_cd4_date", "last_art_vl_date",
+                   "last_art_prescription_date"]
+HOSPITAL_TEXT = ["historique_arv", "examen_tb_lam", "cr_ag_sang", "tb_diagnostiquee_en_hospit", "traitement_tb_commence",
+                 "cryptococcique_o_n"]
+HOSPITAL_DATES = ["date_dadmission", "date_de_sortie", "date_debut_arv", "date_charge_virale"]
+
+EXPORT_CTES = f"""
+ll AS (SELECT {", ".join(f"{blank_null(c)} AS {c}" for c in LINE_LIST_TEXT)},
+              {", ".join(f"CAST({c} AS DATE) AS {c}" for c in LINE_LIST_DATES)},
+              last_art_cd4_count, last_art_vl_count FROM line_list),
+hosp AS (SELECT {", ".join(f"{blank_null(c)} AS {c}" for c in HOSPITAL_TEXT)},
+                {", ".join(f"CAST({c} AS DATE) AS {c}" for c in HOSPITAL_DATES)},
+                valeur_cd4, valeur_cv FROM hospital)
+"""
+
+
+def with_exports(body: str) -> str:
+    """A full statement over the line list (``ll``) and hospital (``hosp``) exports."""
+    body = body.strip()
+    if body.upper().startswith("SELECT"):
+        return f"WITH {EXPORT_CTES}\n{body}"
+    return f"WITH {EXPORT_CTES},\n{body}"
