@@ -34,13 +34,12 @@ def clean_text(col: Column, sentinels: tuple[str, ...] = MISSING_SENTINELS) -> C
 
 def iso_date(col: Column) -> Column:
     """Date from exact ``yyyy-mm-dd`` text naming a real day, else null."""
-    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.try_to_date(F.when(col.rlike(ISO_DATE), col), "yyyy-MM-dd")
 
 
 def first_number(col: Column) -> Column:
     """First decimal number in the text with thousands commas removed, else null."""
-    digits = F.regexp_extract(F.regexp_replace(col, ",", ""), FIRST_NUMBER, 0)
-    return F.when(digits != "", digits).try_cast("double")
+    return F.regexp_extract(F.regexp_replace(col, ",", ""), FIRST_NUMBER, 0).try_cast("double")
 
 
 def as_date(col: Column) -> Column:

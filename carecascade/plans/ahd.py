@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from carecascade.codes import METHOD_NEW, OUTCOMES_TRANSFERRED_OUT
 from carecascade.functions.derive import cd4_band, percent, quarter_label
 from carecascade.operators.sequence import previous_appointments
-from carecascade.operators.temporal import Attachment, attach_latest, best_per_day
 from carecascade.plans.register import Register
 from carecascade.session import output_root
 
@@ -116,39 +115,78 @@ def result_rank(lab_t: Column) -> Column:
 
 # ---------------------------------------------------------------- enrichment
 
-def lab_events(reg: Register, rules: CascadeRules | None = None) -> dict[str, DataFrame]:
-    """One lab result per patient and day for each attachment, same-day conflicts settled.
+def lab_days(reg: Register, rules: CascadeRules | None = None) -> DataFrame:
+    """One row per patient, day and test (CD4A, RNA, CRAG, LAM) with that day's deciding result.
 
-    CD4 keeps the lowest value, VL the highest, CrAg and LAM ``+`` before ``-``.
-    With ``rules``, labs outside the widest band around the period are skipped.
+    Same-day conflicts are settled here as a partial aggregate: CD4 keeps the
+    lowest value, VL the highest, CrAg and LAM ``+`` before ``-``.  With
+    ``rules``, only the lab history the period's bands can reach is kept.
     """
-    labs = reg.labs
+    labs = reg.labs.filter(
+        F.col("lab_dmy").isNotNull()
+        & ((F.col("lab_id").isin("CD4A", "RNA") & F.col("lab_v").isNotNull())
+           | (F.col("lab_id").isin("CRAG", "LAM") & F.col("lab_t").isNotNull())))
     if rules is not None:
-        lo = _lit(rules.start - dt.timedelta(days=max(rules.vl_lookback_days, rules.recent_cd4_days,
-                                                        rules.cd4_band_days)))
+        reach = max(rules.vl_lookback_days, rules.recent_cd4_days, rules.cd4_band_days + rules.reflex_band_days)
+        lo = _lit(rules.start - dt.timedelta(days=reach))
         hi = _lit(rules.end + dt.timedelta(days=rules.cd4_band_days + rules.reflex_band_days))
         labs = labs.filter(F.col("lab_dmy").between(lo, hi))
-    valued = labs.filter(F.col("lab_v").isNotNull())
-    texted = labs.filter(F.col("lab_t").isNotNull())
-    cd4 = best_per_day(valued.filter(F.col("lab_id") == "CD4A"), ["patient"], "lab_dmy", ["lab_v"], [F.col("lab_v")])
-    vl = best_per_day(valued.filter(F.col("lab_id") == "RNA"), ["patient"], "lab_dmy", ["lab_v"], [-F.col("lab_v")])
-    crag = best_per_day(texted.filter(F.col("lab_id") == "CRAG"), ["patient"], "lab_dmy", ["lab_t"],
-                        [result_rank(F.col("lab_t")), F.col("lab_t")])
-    lam = best_per_day(texted.filter(F.col("lab_id") == "LAM"), ["patient"], "lab_dmy", ["lab_t"],
-                       [result_rank(F.col("lab_t")), F.col("lab_t")])
-    return {"cd4": cd4, "vl": vl, "crag": crag, "lam": lam}
+    best_text = F.min(F.struct(result_rank(F.col("lab_t")).alias("r"), F.col("lab_t").alias("t")))["t"]
+    return labs.groupBy("patient", "lab_dmy", "lab_id").agg(
+        F.min("lab_v").alias("vmin"), F.max("lab_v").alias("vmax"), best_text.alias("txt"))
+
+
+def lab_attachments(days: DataFrame, labs: DataFrame, rules: CascadeRules) -> DataFrame:
+    """Per ``(patient, visit_dmy)``: the five lab attachments of a visit day.
+
+    Visit days and lab days go through one union and one shuffle on patient.
+    A first window gives every CD4 day its latest CrAg and LAM within the
+    reflex band; a second window, on the same partitioning and order, gives
+    every visit day its latest CD4 (carrying that CrAg and LAM), last VL and
+    recent CD4.  A partition holds at most a few rows per calendar day of one
+    patient's history, whatever the number of rows that patient has.
+    """
+    null_d = F.lit(None).cast("date")
+    anchors = days.select("patient", F.col("visit_dmy").alias("_d"), F.lit("visit").alias("_kind"),
+                          F.lit(None).cast("double").alias("vmin"), F.lit(None).cast("double").alias("vmax"),
+                          F.lit(None).cast("string").alias("txt"))
+    events = labs.select("patient", F.col("lab_dmy").alias("_d"), F.col("lab_id").alias("_kind"), "vmin", "vmax", "txt")
+    u = anchors.unionByName(events).withColumn("_t", F.unix_date("_d"))
+    w = Window.partitionBy("patient").orderBy("_t")
+    kind = F.col("_kind")
+
+    def latest(k: str, fields: list[Column], lo: int, hi: int) -> Column:
+        return F.max(F.when(kind == k, F.struct(F.col("_d").alias("d"), *fields))).over(w.rangeBetween(lo, hi))
+
+    r = rules.reflex_band_days
+    u = (u.withColumn("_crag", F.when(kind == "CD4A", latest("CRAG", [F.col("txt").alias("v")], -r, r)))
+         .withColumn("_lam", F.when(kind == "CD4A", latest("LAM", [F.col("txt").alias("v")], -r, r))))
+    b = rules.cd4_band_days
+    cd4 = latest("CD4A", [F.col("vmin").alias("v"), F.col("_crag").alias("crag"), F.col("_lam").alias("lam")], -b, b)
+    vl = latest("RNA", [F.col("vmax").alias("v")], -rules.vl_lookback_days, -1)
+    recent = latest("CD4A", [F.col("vmin").alias("v")], -rules.recent_cd4_days, -1)
+    found = (u.select("patient", "_d", "_kind", cd4.alias("c"), vl.alias("l"), recent.alias("r3"))
+             .filter(kind == "visit"))
+    return found.select(
+        "patient", F.col("_d").alias("visit_dmy"),
+        F.col("c.d").alias("cd4_date"), F.col("c.v").alias("cd4_value"),
+        F.col("c.crag.d").alias("crag_date"), F.col("c.crag.v").alias("crag_value"),
+        F.col("c.lam.d").alias("tbm_date"), F.col("c.lam.v").alias("tbm_value"),
+        F.col("l.d").alias("lastvl_date"), F.col("l.v").alias("lastvl_value"),
+        F.col("r3.d").alias("last3cd4_date"), F.col("r3.v").alias("last3cd4_value"))
 
 
 def same_day_transfer_flags(reg: Register) -> DataFrame:
-    """Per patient and date: ``transfer out`` / ``transfer in`` label of that day's transfers."""
-    tr = (reg.cleaned("transfers")
-          .filter(F.col("patient").isNotNull() & F.col("transfer_dmy").isNotNull())
-          .join(reg.patients.select("patient", "facility"), "patient", "inner"))
-    flags = tr.groupBy("patient", F.col("transfer_dmy").alias("visit_dmy")).agg(
-        F.max(F.col("facility_from") == F.col("facility")).alias("_out"),
-        F.max(F.col("facility_to") == F.col("facility")).alias("_in"))
-    label = F.when(F.col("_out"), F.lit("transfer out")).when(F.col("_in"), F.lit("transfer in"))
-    return flags.select("patient", "visit_dmy", label.alias("transfer"))
+    """Per patient and date: the facilities that day's transfers left from and went to."""
+    tr = reg.cleaned("transfers").filter(F.col("patient").isNotNull() & F.col("transfer_dmy").isNotNull())
+    return tr.groupBy("patient", F.col("transfer_dmy").alias("visit_dmy")).agg(
+        F.collect_set("facility_from").alias("_from"), F.collect_set("facility_to").alias("_to"))
+
+
+def transfer_label() -> Column:
+    """``transfer out`` when a same-day transfer left the patient's facility, else ``transfer in`` when one went to it."""
+    return (F.when(F.array_contains(F.col("_from"), F.col("facility")), F.lit("transfer out"))
+            .when(F.array_contains(F.col("_to"), F.col("facility")), F.lit("transfer in")))
 
 
 def visit_keys(reg: Register) -> DataFrame:
@@ -165,34 +203,24 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
     attached, so only the needed lab history is read.
     """
     keys = previous_appointments(visit_keys(reg))
+    days = (reg.cleaned("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+            .select("patient", "visit_dmy"))
+    if period_only:
+        in_period = F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end))
+        keys = keys.filter(in_period)
+        days = days.filter(in_period)
     attrs = reg.patients.select("patient", "facility", "birth_dmy", "haart_dmy", "method_into_art",
                                 "transfer_in_dmy", "outcome", "outcome_dmy", "enrol_date", "folder_number")
-    ev = keys
-    if period_only:
-        ev = ev.filter(F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end)))
-    ev = ev.join(attrs, "patient", "left")
+    ev = keys.join(attrs, "patient", "left")
     if period_only and rules.min_age_days is not None:
         ev = ev.filter(F.datediff(_lit(rules.start), F.col("birth_dmy")) >= rules.min_age_days)
-    labs = lab_events(reg, rules if period_only else None)
-    b = rules.cd4_band_days
-    at_visit = attach_latest(ev, ["patient"], "visit_dmy", [
-        Attachment("cd4", labs["cd4"], "lab_dmy", ("lab_v",), -b, b, (("lab_v", "cd4_value"),)),
-        Attachment("lastvl", labs["vl"], "lab_dmy", ("lab_v",), -rules.vl_lookback_days, -1,
-                   (("lab_v", "lastvl_value"),)),
-        Attachment("last3cd4", labs["cd4"], "lab_dmy", ("lab_v",), -rules.recent_cd4_days, -1,
-                   (("lab_v", "last3cd4_value"),)),
-    ])
-    ev = ev.join(at_visit, ["patient", "visit_dmy"], "left")
-    r = rules.reflex_band_days
-    at_cd4 = attach_latest(ev, ["patient"], "cd4_date", [
-        Attachment("crag", labs["crag"], "lab_dmy", ("lab_t",), -r, r, (("lab_t", "crag_value"),)),
-        Attachment("tbm", labs["lam"], "lab_dmy", ("lab_t",), -r, r, (("lab_t", "tbm_value"),)),
-    ])
-    ev = (ev.join(at_cd4, ["patient", "cd4_date"], "left")
-          .join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
-          .withColumn("cd4_category", cd4_band(F.col("cd4_value")))
-          .withColumn("vis_quarter", quarter_label(F.col("visit_dmy"))))
-    return ev
+    attached = lab_attachments(days.distinct(), lab_days(reg, rules if period_only else None), rules)
+    return (ev.join(attached, ["patient", "visit_dmy"], "left")
+            .join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
+            .withColumn("transfer", transfer_label())
+            .drop("_from", "_to")
+            .withColumn("cd4_category", cd4_band(F.col("cd4_value")))
+            .withColumn("vis_quarter", quarter_label(F.col("visit_dmy"))))
 
 
 def eligible(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
@@ -204,7 +232,8 @@ def eligible(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
 
 def never_tested_patients(reg: Register, before: dt.date) -> DataFrame:
     """Patients of the register with no valued CD4 dated strictly before ``before``."""
-    tested = (reg.labs.filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
+    # Free-text results are CrAg and LAM only, so the cleaned lab table holds every CD4.
+    tested = (reg.cleaned("lab").filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
                               & (F.col("lab_dmy") < _lit(before)))
               .select("patient").distinct())
     return reg.patient_keys.join(tested, "patient", "left_anti")
@@ -275,9 +304,12 @@ def cascade_counts(cohorts: DataFrame, by: list[str] | None = None, rules: Casca
         "crag_pos": low & (F.col("crag_value") == "+"),
     }
     aggs = [F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in counts.items()]
-    per = cohorts.groupBy(*by, "category").agg(*aggs)
-    total = per.groupBy(*by).agg(*[F.sum(c).alias(c) for c in COUNTS]).withColumn("category", F.lit(TOTAL))
-    both = per.unionByName(total)
+    # One aggregate gives the per-cohort rows and the per-group total rows.
+    both = (cohorts.groupingSets([[*[F.col(c) for c in by], F.col("category")], [F.col(c) for c in by]],
+                                 *by, "category")
+            .agg(F.grouping("category").alias("_total"), *aggs)
+            .withColumn("category", F.when(F.col("_total") == 1, F.lit(TOTAL)).otherwise(F.col("category")))
+            .drop("_total"))
     no_base = F.col("category").isin(OTHERS, TOTAL)
     both = both.withColumn("eligible", F.when(~no_base, F.col("eligible")))
     for name, (num, den) in RATIOS.items():
@@ -486,4 +518,4 @@ def same_day_transfers(spark: SparkSession, root: str) -> DataFrame:
     keys = (reg.cleaned("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
             .join(reg.patients.select("patient", "facility"), "patient", "left"))
     return (keys.join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
-            .select(*VISIT_KEY, "facility", "transfer"))
+            .select(*VISIT_KEY, "facility", transfer_label().alias("transfer")))

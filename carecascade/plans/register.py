@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecascade.codes import DRUG_CODES, FREE_TEXT_SKIP_PREFIXES, METHOD_NEW, METHOD_TRANSFER_IN
-from carecascade.functions.text import clean_names, clean_text, first_number, iso_date
+from carecascade.functions.text import MISSING_SENTINELS, clean_names, first_number, iso_date, strip_space
 from carecascade.sources import exports
 from carecascade.sources.register import REGISTER_TABLES, load_table, table_path
 
@@ -48,17 +48,22 @@ def enrolment_date(method: Column, transfer_in: Column, haart: Column) -> Column
 
 
 def clean_table(raw: DataFrame, name: str) -> DataFrame:
-    """Typed, trimmed form of one raw register table (repeated rows not yet dropped)."""
+    """Typed, trimmed form of one raw register table (repeated rows not yet dropped).
+
+    Trimming is its own projection so the white-space pattern runs once per
+    value; sentinels and typing then work on the trimmed column.
+    """
     df = clean_names(raw)
+    trimmed = df.select(*[strip_space(F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
     cols = []
     for c in df.columns:
-        value = clean_text(F.col(f"`{c}`"))
+        value = F.when(~F.col(f"`{c}`").isin(*MISSING_SENTINELS), F.col(f"`{c}`"))
         if c.endswith("_dmy"):
             value = iso_date(value)
         elif c in NUMERIC_COLUMNS:
             value = first_number(value)
         cols.append(value.alias(c))
-    return df.select(*cols)
+    return trimmed.select(*cols)
 
 
 def with_derived(df: DataFrame, name: str) -> DataFrame:
