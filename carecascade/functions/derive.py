@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carecascade.codes import CANONICAL_DRUG_ORDER
-from carecascade.functions.text import EDGE_SPACE
+from carecascade.functions.text import strip_space
 
 
 # ---------------------------------------------------------------- calendar
@@ -158,7 +158,7 @@ def canonical_regimen(text: Column) -> Column:
     then sorts known drugs in canonical order with unknown pieces after them
     in their input order.
     """
-    pieces = F.transform(F.split(text, "/"), lambda p: F.regexp_replace(p, EDGE_SPACE, ""))
+    pieces = F.transform(F.split(text, "/"), strip_space)
     pieces = F.array_distinct(F.filter(pieces, lambda p: p != ""))
     n_known = len(CANONICAL_DRUG_ORDER)
     keyed = F.transform(

@@ -12,8 +12,10 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space (tabs and no-break spaces included) at either end.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters (tabs and no-break spaces included), trimmed at either end:
+# U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                       0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 # Values that mean "missing" after trimming.
 MISSING_SENTINELS = ("", "NULL")
 # First decimal number in a text: optional sign, fraction and exponent.
@@ -22,8 +24,8 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(col, EDGE_SPACE, "")
+    """Remove Unicode white space at both ends (a character scan, no regular expression)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_text(col: Column, sentinels: tuple[str, ...] = MISSING_SENTINELS) -> Column:

@@ -122,7 +122,7 @@ def lab_days(reg: Register, rules: CascadeRules | None = None) -> DataFrame:
     lowest value, VL the highest, CrAg and LAM ``+`` before ``-``.  With
     ``rules``, only the lab history the period's bands can reach is kept.
     """
-    labs = reg.labs.filter(
+    labs = reg.lab_rows.filter(
         F.col("lab_dmy").isNotNull()
         & ((F.col("lab_id").isin("CD4A", "RNA") & F.col("lab_v").isNotNull())
            | (F.col("lab_id").isin("CRAG", "LAM") & F.col("lab_t").isNotNull())))
@@ -190,9 +190,14 @@ def transfer_label() -> Column:
 
 
 def visit_keys(reg: Register) -> DataFrame:
-    """Distinct visit keys with a patient and a visit date."""
-    return (reg.cleaned("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
-            .select(*VISIT_KEY).distinct())
+    """Distinct visit keys with a patient and a visit date, hash-partitioned on (patient, visit_dmy).
+
+    That one shuffle serves the de-duplication, the within-day step of the
+    appointment gaps and every later join on the visit day, and it spreads
+    a patient with very many visits over its visit days.
+    """
+    return (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+            .select(*VISIT_KEY).repartition("patient", "visit_dmy").distinct())
 
 
 def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = False) -> DataFrame:
@@ -203,7 +208,7 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
     attached, so only the needed lab history is read.
     """
     keys = previous_appointments(visit_keys(reg))
-    days = (reg.cleaned("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+    days = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
             .select("patient", "visit_dmy"))
     if period_only:
         in_period = F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end))
@@ -211,13 +216,14 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
         days = days.filter(in_period)
     attrs = reg.patients.select("patient", "facility", "birth_dmy", "haart_dmy", "method_into_art",
                                 "transfer_in_dmy", "outcome", "outcome_dmy", "enrol_date", "folder_number")
-    ev = keys.join(attrs, "patient", "left")
+    attached = lab_attachments(days.distinct(), lab_days(reg, rules if period_only else None), rules)
+    # Day-level joins first (keys are already partitioned by patient and day), patient attributes last.
+    ev = (keys.join(attached, ["patient", "visit_dmy"], "left")
+          .join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
+          .join(attrs, "patient", "left"))
     if period_only and rules.min_age_days is not None:
         ev = ev.filter(F.datediff(_lit(rules.start), F.col("birth_dmy")) >= rules.min_age_days)
-    attached = lab_attachments(days.distinct(), lab_days(reg, rules if period_only else None), rules)
-    return (ev.join(attached, ["patient", "visit_dmy"], "left")
-            .join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
-            .withColumn("transfer", transfer_label())
+    return (ev.withColumn("transfer", transfer_label())
             .drop("_from", "_to")
             .withColumn("cd4_category", cd4_band(F.col("cd4_value")))
             .withColumn("vis_quarter", quarter_label(F.col("visit_dmy"))))
@@ -233,7 +239,7 @@ def eligible(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
 def never_tested_patients(reg: Register, before: dt.date) -> DataFrame:
     """Patients of the register with no valued CD4 dated strictly before ``before``."""
     # Free-text results are CrAg and LAM only, so the cleaned lab table holds every CD4.
-    tested = (reg.cleaned("lab").filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
+    tested = (reg.cleaned_with_repeats("lab").filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
                               & (F.col("lab_dmy") < _lit(before)))
               .select("patient").distinct())
     return reg.patient_keys.join(tested, "patient", "left_anti")

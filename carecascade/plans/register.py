@@ -89,6 +89,21 @@ def free_text_results(text: Column, skip_prefixes: tuple[str, ...] = FREE_TEXT_S
             .when(low.startswith("p"), F.lit("+")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source over the cluster's cores when its scan arrives in fewer splits.
+
+    An export written as one small file (one row group) scans as a single
+    task, which would run all per-value cleaning on one core.  Large sources
+    already arrive in many splits and are left as they are, so at scale no
+    shuffle is added.  Every branch of a job reads the same spread table, so
+    Spark reuses that one exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Register:
     """Lazy cleaned register over one folder of exports (one file or folder per table)."""
 
@@ -103,7 +118,7 @@ class Register:
         """The table as exported, every column as text."""
         key = "raw:" + name
         if key not in self._cache:
-            self._cache[key] = load_table(self.spark, self.root, name, self.fmt)
+            self._cache[key] = spread(load_table(self.spark, self.root, name, self.fmt))
         return self._cache[key]
 
     def cleaned_with_repeats(self, name: str) -> DataFrame:
@@ -121,19 +136,20 @@ class Register:
     @cached_property
     def patients(self) -> DataFrame:
         """One row per patient with folder number; the latest ART start wins among conflicting rows."""
-        pat = self.cleaned("pat").filter(F.col("patient").isNotNull())
+        # Repeated rows cannot change a max, so the repeats need no separate removal.
+        pat = self.cleaned_with_repeats("pat").filter(F.col("patient").isNotNull())
         rest = [c for c in pat.columns if c not in ("patient", "haart_dmy")]
         best = (pat.groupBy("patient")
                 .agg(F.max(F.struct("haart_dmy", *rest)).alias("p"))
                 .select("patient", "p.*"))
-        folders = (self.cleaned("dem").filter(F.col("patient").isNotNull())
+        folders = (self.cleaned_with_repeats("dem").filter(F.col("patient").isNotNull())
                    .groupBy("patient").agg(F.min("folder_number").alias("folder_number")))
         return best.join(folders, "patient", "left")
 
     @cached_property
     def patient_keys(self) -> DataFrame:
         """Distinct patients of the patient table."""
-        return self.cleaned("pat").filter(F.col("patient").isNotNull()).select("patient").distinct()
+        return self.cleaned_with_repeats("pat").filter(F.col("patient").isNotNull()).select("patient").distinct()
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -143,10 +159,11 @@ class Register:
         return vis.join(attrs, "patient", "left")
 
     @cached_property
-    def free_text_labs(self) -> DataFrame:
-        """CrAg and LAM results typed as visit free text, as lab rows dated at the visit."""
-        vis = (self.cleaned("vis")
-               .filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+    def free_text_rows(self) -> DataFrame:
+        """CrAg and LAM results typed as visit free text, as lab rows (repeats not removed)."""
+        vis = (self.cleaned_with_repeats("vis")
+               .filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull()
+                       & (F.col("user_defined_visit_var2").isNotNull() | F.col("user_defined_visit_var3").isNotNull()))
                .join(self.patient_keys, "patient", "left_semi"))
         pairs = F.explode(F.array(
             F.struct(F.lit("CRAG").alias("lab_id"), free_text_results(F.col("user_defined_visit_var2")).alias("lab_t")),
@@ -154,8 +171,12 @@ class Register:
         ))
         return (vis.select("patient", F.col("visit_dmy").alias("lab_dmy"), pairs.alias("r"))
                 .select("patient", "lab_dmy", "r.lab_id", "r.lab_t")
-                .filter(F.col("lab_t").isNotNull())
-                .distinct()
+                .filter(F.col("lab_t").isNotNull()))
+
+    @cached_property
+    def free_text_labs(self) -> DataFrame:
+        """CrAg and LAM results typed as visit free text, as lab rows dated at the visit."""
+        return (self.free_text_rows.distinct()
                 .select("patient", "lab_dmy", "lab_id", "lab_t",
                         F.lit(None).cast("double").alias("lab_v"),
                         F.lit(None).cast("string").alias("episode_type"),
@@ -169,6 +190,15 @@ class Register:
                 .filter(F.col("patient").isNotNull())
                 .distinct())
 
+    @cached_property
+    def lab_rows(self) -> DataFrame:
+        """Lab and free-text results with repeats kept, for jobs that only take minima or maxima."""
+        lab = self.cleaned_with_repeats("lab").select(*LAB_COLUMNS).filter(F.col("patient").isNotNull())
+        ft = self.free_text_rows.select("patient", "lab_dmy", "lab_id", F.lit(None).cast("double").alias("lab_v"),
+                                        "lab_t", F.lit(None).cast("string").alias("episode_type"),
+                                        F.lit(None).cast("string").alias("episode_id"))
+        return lab.unionByName(ft)
+
     @cached_property
     def drugs(self) -> DataFrame:
         """Single-drug ART episodes with drug names and patient attributes."""
