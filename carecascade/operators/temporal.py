@@ -185,13 +185,16 @@ def active_items(anchors: DataFrame, intervals: DataFrame, by: Sequence[str], an
     """``(by, anchor, item)`` for every item with an interval ``start <= anchor < end``.
 
     A null ``end`` means the interval is still open; a null ``start`` never
-    matches.  Overlapping intervals of the same item count once.  Computed as a
+    matches, nor does an interval ending on or before its start (it covers no
+    day, and its end must not cancel another interval's start).  Overlapping
+    intervals of the same item count once.  Computed as a
     sweep: interval starts add one and ends subtract one, summed per key, item
     and day; an item is active on a date when the running total at the latest
     change on or before it is positive.
     """
     by = list(by)
-    iv = intervals.filter(F.col(start).isNotNull() & F.col(item).isNotNull())
+    iv = intervals.filter(F.col(start).isNotNull() & F.col(item).isNotNull()
+                          & (F.col(end).isNull() | (F.col(end) > F.col(start))))
     changes = (iv.select(*by, item, F.col(start).alias("_d"), F.lit(1).alias("_delta"))
                .unionByName(iv.filter(F.col(end).isNotNull())
                             .select(*by, item, F.col(end).alias("_d"), F.lit(-1).alias("_delta")))

@@ -1,0 +1,6 @@
+"""No streaming jobs: every register input is a whole snapshot export.
+
+Each run reloads the exports and recomputes its reports, and none of the
+indicators has late-data, watermark or session semantics, so all jobs are
+batch DataFrame plans in :mod:`carecascade.plans`.
+"""

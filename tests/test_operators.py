@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ def test_band_and_latest_match_brute_force(spark, anchors, events, lo, hi):
         hits = [(p, _days(d), _days(e), float(v)) for q, e, v in events if q == p and d + lo <= e <= d + hi]
         want |= set(hits) if hits else {(p, _days(d), None, None)}
     assert pairs == want
-    latest = {(r.p, r.d): (r.match_date, r.v) for r in
+    latest = {(r.p, r.d): (r.match_date, r.match_v) for r in
               latest_in_band(left, right, ["p"], "d", "e", ["v"], lo, hi).collect()}
     for p, d in set(anchors):
         hits = sorted(((e, v) for q, e, v in events if q == p and d + lo <= e <= d + hi), key=lambda h: (-h[0], h[1]))
@@ -62,6 +62,7 @@ def test_band_and_latest_match_brute_force(spark, anchors, events, lo, hi):
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.sampled_from(["TDF", "3TC", "EFV"]),
                           st.integers(0, 30), st.one_of(st.none(), st.integers(0, 30))), min_size=0, max_size=25),
        st.lists(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 30)), min_size=1, max_size=15))
+@example(intervals=[("hot", "TDF", 0, None), ("hot", "TDF", 1, 0)], visits=[("hot", 0)])
 def test_active_items_match_interval_test(spark, intervals, visits):
     iv = spark.createDataFrame([(p, i, _days(s), None if e is None else _days(e)) for p, i, s, e in intervals]
                                or [("z", "x", None, None)], "p string, item string, s date, e date")
