@@ -207,9 +207,10 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
     are cut to the rules' period (and the age rule applied) before labs are
     attached, so only the needed lab history is read.
     """
-    keys = previous_appointments(visit_keys(reg))
-    days = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
-            .select("patient", "visit_dmy"))
+    distinct_keys = visit_keys(reg)
+    keys = previous_appointments(distinct_keys)
+    # Visit days come from the same partitioned keys, so the visit table is scanned and shuffled once.
+    days = distinct_keys.select("patient", "visit_dmy")
     if period_only:
         in_period = F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end))
         keys = keys.filter(in_period)
