@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC dates, adaptive execution
 # with skew splitting (one placeholder patient can own a large share of rows).
+# Forcing the skew split lets a patient-keyed join that feeds a per-patient
+# aggregate split a hot patient too: the aggregate then gets its own shuffle,
+# with partial aggregation before it, instead of one task for that patient.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -15,3 +15,40 @@ def test_plan_stays_in_the_jvm_without_cross_products(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan
+
+
+def test_hot_patient_join_is_split_before_a_per_patient_aggregate(spark):
+    """A patient owning most rows is split across tasks and the per-patient result stays exact."""
+    from pyspark.sql import functions as F
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        visits = spark.range(0, 100000).select(
+            F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("patient"),
+            (F.col("id") % 3000).alias("day"))
+        patients = spark.range(0, 500).select(F.col("id").cast("string").alias("patient"),
+                                              (F.col("id") % 7).alias("attr")).unionByName(
+            spark.createDataFrame([("hot", 3)], "patient string, attr long"))
+        per_patient = (visits.join(patients, "patient", "inner").groupBy("patient")
+                       .agg(F.max(F.struct("day", "attr")).alias("m"), F.count("*").alias("n")))
+        rows = {r.patient: r for r in per_patient.collect()}
+        plan = per_patient._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    want: dict[str, list[int]] = {}
+    for i in range(100000):
+        want.setdefault("hot" if i % 10 < 7 else str(i % 500), []).append(i % 3000)
+    attr = {str(i): i % 7 for i in range(500)} | {"hot": 3}
+    assert {p: (r.n, r.m.day, r.m.attr) for p, r in rows.items()} == \
+        {p: (len(days), max(days), attr[p]) for p, days in want.items()}
