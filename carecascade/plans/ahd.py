@@ -29,7 +29,7 @@ from carecascade.codes import METHOD_NEW, OUTCOMES_TRANSFERRED_OUT
 from carecascade.functions.derive import cd4_band, percent, quarter_label
 from carecascade.operators.sequence import previous_appointments
 from carecascade.plans.register import Register
-from carecascade.session import output_root
+from carecascade.session import cut_lineage, output_root
 
 VISIT_KEY = ["patient", "visit_dmy", "next_visit_dmy", "tb_status"]
 
@@ -481,16 +481,16 @@ def ahd_report(spark: SparkSession, root: str, run_date: str | None = None, out:
                start: str | None = None, end: str | None = None) -> DataFrame:
     """Whole flagship run written under a dated folder, replacing an earlier run of that date.
 
-    The chosen cohort visits are written once (cutting the plan's lineage),
-    then the cascade table and one line list per named cohort are written
-    from them, each with ``overwrite``.  Returns the cascade counts.
+    The chosen cohort visits are computed once and checkpointed (cutting the
+    plan's lineage), then the cascade table and one line list per named
+    cohort are written from them, each with ``overwrite``, so a rerun of the
+    same date leaves one complete copy.  Returns the cascade counts.
     """
     rules = GENERAL.with_period(start, end)
     run_date = run_date or dt.date.today().isoformat()
     folder = report_folder(spark, out, run_date)
     reg = Register(spark, root)
-    cohort_visits(reg, rules).write.mode("overwrite").parquet(f"{folder}/cohort_visits")
-    cohorts = spark.read.parquet(f"{folder}/cohort_visits")
+    cohorts = cut_lineage(cohort_visits(reg, rules), f"{output_root(spark, out)}/checkpoints")
     cascade_counts(cohorts, rules=rules).write.mode("overwrite").parquet(f"{folder}/cascade")
     lists = line_lists(cohorts)
     for category in NAMED_COHORTS:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC dates, adaptive execution
 # with skew splitting (one placeholder patient can own a large share of rows).
@@ -41,3 +41,17 @@ def output_root(spark: SparkSession, explicit: str | None = None) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/carecascade"
+
+
+def cut_lineage(df: DataFrame, fallback: str) -> DataFrame:
+    """``df`` computed once and stored as a reliable checkpoint.
+
+    The checkpoint lands in the session's ``spark.checkpoint.dir`` (a folder
+    every executor can reach, so a lost executor does not lose the rows);
+    only when the session names none is ``fallback``, a shared output folder,
+    used instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or fallback)
+    return df.checkpoint(eager=True)
