@@ -7,9 +7,11 @@ patient.  Instead:
 * Band joins that return every match bucket the date axis by the band width
   and equi-join on ``(key, bucket)``; each anchor meets at most two buckets.
 * "Latest match in a band" first reduces events to one row per key and day and
-  anchors to distinct key-days, then runs one range-framed window over their
-  union.  A window partition then holds at most a few rows per calendar day of
-  a patient's history, however many rows the patient has.
+  anchors to distinct key-days, then runs one window over their union: the
+  latest event up to the band's end, kept when it is not before the band's
+  start.  A window partition holds at most a few rows per calendar day of a
+  patient's history, however many rows the patient has, and the growing frame
+  is evaluated in one pass.
 * Interval membership ("which drugs are active on this date") is a sweep: +1
   at each start, -1 at each end, summed per key, item and day, and looked up
   as-of the anchor date.
@@ -136,9 +138,13 @@ def attach_latest(anchors: DataFrame, by: Sequence[str], anchor: str,
     for p in parts[1:]:
         union = union.unionByName(p)
     ordered = Window.partitionBy(*by).orderBy("_t")
-    found = {f"_f{i}": F.max(f"_p{i}").over(ordered.rangeBetween(att.lo, att.hi))
+    # Latest event up to day +hi, dropped when older than day +lo.  A frame growing from the
+    # partition start is evaluated incrementally; a sliding band frame would rescan per row.
+    upto = {f"_u{i}": F.max(f"_p{i}").over(ordered.rangeBetween(Window.unboundedPreceding, att.hi))
+            for i, att in enumerate(attachments)}
+    found = {f"_f{i}": F.when(F.unix_date(F.col(f"_u{i}")["d"]) >= F.col("_t") + att.lo, F.col(f"_u{i}"))
              for i, att in enumerate(attachments)}
-    result = union.withColumns(found).filter(F.col("_src") == -1)
+    result = union.withColumns(upto).filter(F.col("_src") == -1).withColumns(found)
     out = [*[F.col(c) for c in by], F.col("_at").alias(anchor)]
     for i, att in enumerate(attachments):
         out.append(F.col(f"_f{i}")["d"].alias(f"{att.prefix}_date"))

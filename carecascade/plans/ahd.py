@@ -156,7 +156,11 @@ def lab_attachments(days: DataFrame, labs: DataFrame, rules: CascadeRules) -> Da
     kind = F.col("_kind")
 
     def latest(k: str, fields: list[Column], lo: int, hi: int) -> Column:
-        return F.max(F.when(kind == k, F.struct(F.col("_d").alias("d"), *fields))).over(w.rangeBetween(lo, hi))
+        # The latest event up to day +hi, kept only if it is not older than day +lo: a growing frame
+        # that Spark evaluates incrementally, where a sliding one would rescan the band for every row.
+        found = F.max(F.when(kind == k, F.struct(F.col("_d").alias("d"), *fields))).over(
+            w.rangeBetween(Window.unboundedPreceding, hi))
+        return F.when(F.unix_date(found["d"]) >= F.col("_t") + lo, found)
 
     r = rules.reflex_band_days
     u = (u.withColumn("_crag", F.when(kind == "CD4A", latest("CRAG", [F.col("txt").alias("v")], -r, r)))
