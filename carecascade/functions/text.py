@@ -35,8 +35,13 @@ def clean_text(col: Column, sentinels: tuple[str, ...] = MISSING_SENTINELS) -> C
 
 
 def iso_date(col: Column) -> Column:
-    """Date from exact ``yyyy-mm-dd`` text naming a real day, else null."""
-    return F.try_to_date(F.when(col.rlike(ISO_DATE), col), "yyyy-MM-dd")
+    """Date from exact ``yyyy-mm-dd`` text naming a real day, else null.
+
+    Behind the exact-shape guard a plain cast reads the same dates as a
+    ``yyyy-MM-dd`` pattern (impossible days such as 02-30 give null) at a
+    fraction of the cost of a formatter.
+    """
+    return F.when(col.rlike(ISO_DATE), col).try_cast("date")
 
 
 def first_number(col: Column) -> Column:
