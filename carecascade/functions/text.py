@@ -46,7 +46,7 @@ def iso_date(col: Column) -> Column:
 
 def first_number(col: Column) -> Column:
     """First decimal number in the text with thousands commas removed, else null."""
-    return F.regexp_extract(F.regexp_replace(col, ",", ""), FIRST_NUMBER, 0).try_cast("double")
+    return F.regexp_extract(F.replace(col, F.lit(","), F.lit("")), FIRST_NUMBER, 0).try_cast("double")
 
 
 def as_date(col: Column) -> Column:

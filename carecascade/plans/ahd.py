@@ -526,7 +526,7 @@ def appointment_gaps(spark: SparkSession, root: str) -> DataFrame:
 def same_day_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Visit keys labelled ``transfer out``/``transfer in`` when a transfer falls on the visit day."""
     reg = Register(spark, root)
-    keys = (reg.cleaned("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
+    keys = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
             .join(reg.patients.select("patient", "facility"), "patient", "left"))
     return (keys.join(same_day_transfer_flags(reg), ["patient", "visit_dmy"], "left")
             .select(*VISIT_KEY, "facility", transfer_label().alias("transfer")))

@@ -35,8 +35,8 @@ def quarter_labels(start: dt.date, end: dt.date) -> list[str]:
 
 def lab_visit_matches(reg: Register, test: str = "CD4A", lo: int = -7, hi: int = 7) -> DataFrame:
     """Every lab result of ``test`` within ``[visit+lo, visit+hi]`` of each distinct visit key."""
-    keys = reg.cleaned("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
-    labs = (reg.labs.filter((F.col("lab_id") == test) & (F.col("lab_v").isNotNull() | F.col("lab_t").isNotNull()))
+    keys = reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
+    labs = (reg.lab_rows.filter((F.col("lab_id") == test) & (F.col("lab_v").isNotNull() | F.col("lab_t").isNotNull()))
             .select("patient", "lab_dmy", "lab_v", "lab_t").distinct())
     return band_join(keys, labs, ["patient"], "visit_dmy", "lab_dmy", lo, hi, VISIT_KEY).select(
         *VISIT_KEY, "lab_dmy", "lab_v", "lab_t")

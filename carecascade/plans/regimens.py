@@ -49,8 +49,9 @@ def episodes(reg: Register, as_of: dt.date) -> DataFrame:
 
 def regimens_at_visits(reg: Register, start: dt.date, end: dt.date) -> DataFrame:
     """``(patient, visit_dmy, regimen, counting)`` from drugs active on each visit day in the period."""
-    visits = (reg.cleaned("vis").filter(F.col("patient").isNotNull()
-                                        & F.col("visit_dmy").between(F.lit(start), F.lit(end)))
+    # Exact repeated visit rows cannot change the distinct visit days, so they are not removed first.
+    visits = (reg.cleaned_with_repeats("vis")
+              .filter(F.col("patient").isNotNull() & F.col("visit_dmy").between(F.lit(start), F.lit(end)))
               .select("patient", "visit_dmy").distinct())
     known = reg.drugs.filter(F.col("drug").isNotNull())
     active = active_items(visits, known, ["patient"], "visit_dmy", "drug", "art_sd_dmy", "art_ed_dmy")
@@ -70,12 +71,12 @@ def current_regimens(reg: Register) -> DataFrame:
 def snapshot(reg: Register, as_of: dt.date) -> DataFrame:
     """Current regimen with latest visit, appointment, last VL, ages and years on ART."""
     current = current_regimens(reg)
-    vis = reg.cleaned("vis").filter(F.col("patient").isNotNull()).select("patient", "visit_dmy", "next_visit_dmy")
+    vis = reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull()).select("patient", "visit_dmy", "next_visit_dmy")
     last_visit = (top_per_key(vis, ["patient"], [F.col("visit_dmy"), F.col("next_visit_dmy")])
                   .withColumnRenamed("visit_dmy", "last_visit_dmy"))
     pats = reg.patients.select("patient", "birth_dmy", "haart_dmy", "outcome", "facility")
     base = current.join(last_visit, "patient", "left").join(pats, "patient", "left")
-    vl = best_per_day(reg.labs.filter((F.col("lab_id") == "RNA") & F.col("lab_v").isNotNull()),
+    vl = best_per_day(reg.lab_rows.filter((F.col("lab_id") == "RNA") & F.col("lab_v").isNotNull()),
                       ["patient"], "lab_dmy", ["lab_v"], [-F.col("lab_v")])
     found = attach_latest(base, ["patient"], "last_visit_dmy",
                           [Attachment("vl", vl, "lab_dmy", ("lab_v",), -365, 0, (("lab_v", "last_vl"),))])

@@ -202,7 +202,7 @@ class Register:
     @cached_property
     def drugs(self) -> DataFrame:
         """Single-drug ART episodes with drug names and patient attributes."""
-        art = (self.cleaned("art").filter(F.col("patient").isNotNull())
+        art = (self.cleaned_with_repeats("art").filter(F.col("patient").isNotNull())
                .select("patient", "art_id", "art_sd_dmy", "art_ed_dmy").distinct()
                .withColumn("drug", drug_name(F.col("art_id"))))
         attrs = self.patients.select("patient", "facility", "birth_dmy", "haart_dmy", "outcome")
