@@ -75,9 +75,8 @@ PAIRS = {
     "transfer_date_mismatch": (quality.transfer_date_mismatch, quality_sql.TRANSFER_DATE_MISMATCH_SQL),
     "lab_reconciliation": (labs.lab_reconciliation, labs_sql.LAB_RECONCILIATION_SQL),
 }
-# The jobs with the most logic also run over the copy with nulls and repeated rows.
-ODD = ["enrich_visits", "ahd_cascade", "ahd_cascade_by_facility", "regimen_at_visit", "lab_visit_band",
-       "cohort_last_visit", "classify_transfers", "active_file", "drug_episodes"]
+# Every job also runs over the copy with nulls, repeated rows and repeated keys.
+ODD = sorted(PAIRS)
 
 _connections: dict[str, object] = {}
 
