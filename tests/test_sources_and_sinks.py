@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecascade.plans import ahd, cleaning
+from carecascade.session import cut_lineage
 from carecascade.sources.register import MissingColumnError, load_register, register_load
 from tests.rawdata import patient, write_register
 
@@ -71,3 +72,11 @@ def test_duplicate_rows_by_key(spark, tmp_path):
     assert [r["copies"] for r in whole] == [2]
     by_day = cleaning.visit_duplicates(spark, folder, ["patient", "visit_dmy"]).collect()
     assert [r["copies"] for r in by_day] == [3]
+
+
+def test_cut_lineage_checkpoints_into_the_session_folder(spark, tmp_path):
+    fallback = tmp_path / "fallback"
+    out = cut_lineage(spark.range(5).selectExpr("id * 2 AS v"), str(fallback))
+    assert sorted(r.v for r in out.collect()) == [0, 2, 4, 6, 8]
+    assert "Range" not in out._jdf.queryExecution().analyzed().toString()
+    assert not fallback.exists()
