@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecascade.llm import bpe, language, mixing, simhash
-from carecascade.llm.tables import read_table
+from carecascade.llm import bpe, language, lines, mixing, simhash
+from carecascade.llm.tables import WORD, read_table
 from carecascade.session import output_root
 
 
@@ -23,6 +23,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Delete line runs that earlier documents have already; a document that loses all its text goes."""
+    shorter = lines.without_repeated_runs(docs)
+    return shorter.filter((F.size("deleted_lines") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     return simhash.without_near_duplicates(docs)
@@ -41,6 +47,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 STAGES = [
     ("language identification", identify_language),
+    ("line deduplication", drop_repeated_lines),
     ("near-duplicate removal", drop_near_duplicates),
     ("source mixing", mix_sources),
     ("token encoding", encode_texts),
