@@ -6,7 +6,9 @@ distance.  Rows are kept in lists by their nearest centre.  A query probes the
 lists with the nearest centres; within a list, candidates are read in blocks of
 columns.  After each block a hypothesis test asks whether the distance so far,
 scaled to all columns, can still belong to a neighbour: a candidate is abandoned
-once it exceeds the k-th best distance by ``DOUBT`` standard errors.  Those that
+once it exceeds the k-th best distance by ``DOUBT`` standard errors.  Under a
+random rotation the share of a squared distance that d of D columns hold follows
+a beta distribution, whose variance gives the standard error.  Candidates that
 reach the last column are scored on the original vectors.
 
 Centres are fitted on a bounded sample (``SAMPLE_PER_LIST`` rows for each list);
@@ -34,9 +36,11 @@ from carecascade.llm.vectors import (best_hits, kth_scores, lifted, matrix, rank
 
 SEED = 11
 BLOCK_COLUMNS = 16
-DOUBT = 2.1
+DOUBT = 2.5
 SAMPLE_PER_LIST = 64
-PAIRS_AT_ONCE = 200_000
+PAIRS_AT_ONCE = 500_000
+# Blocks are read for all pairs at once until so small a share is left, then pair by pair.
+FEW_LEFT = 0.2
 HITS = "query_id long, vec_id long, score double"
 
 
@@ -62,32 +66,45 @@ def rotation(columns: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(SEED).normal(size=(columns, columns)))[0]
 
 
+def surviving_pairs(asked: np.ndarray, rows: np.ndarray, radius: np.ndarray,
+                    alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) of rotated vectors that no test rules out; ``radius`` is squared, ``alive`` has the pairs to try."""
+    columns, so_far, q, r = asked.shape[1], np.zeros(alive.shape), None, None
+    for done in range(0, columns, BLOCK_COLUMNS):
+        a, b = asked[:, done:done + BLOCK_COLUMNS], rows[:, done:done + BLOCK_COLUMNS]
+        seen = min(done + BLOCK_COLUMNS, columns)
+        error = math.sqrt(2 * (columns - seen) / (seen * (columns + 2)))
+        most = radius * (1 + DOUBT * error + 1e-9) * seen / columns
+        if q is None:
+            so_far += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
+            alive &= so_far <= most[:, None]
+            if alive.mean() < FEW_LEFT or seen == columns:
+                q, r = np.nonzero(alive)
+                so_far = so_far[q, r]
+        else:
+            gap = a[q] - b[r]
+            so_far += np.einsum("ij,ij->i", gap, gap)
+            near = so_far <= most[q]
+            q, r, so_far = q[near], r[near], so_far[near]
+    return q, r
+
+
 def scan_list(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, k: int) -> pd.DataFrame:
     """The k best rows of one list for each query, as far as the tests let them through."""
     vectors, ids = matrix(rows["vector"]), rows["vec_id"].to_numpy()
     asked, asked_ids = matrix(queries["vector"]), queries["query_id"].to_numpy()
-    columns = vectors.shape[1] + 1
-    turn = rotation(columns)
+    turn = rotation(vectors.shape[1] + 1)
     turned, turned_asked = lifted(vectors, longest) @ turn, np.column_stack([asked, np.zeros(len(asked))]) @ turn
     lengths = (asked ** 2).sum(axis=1) + longest ** 2
     floor = queries["floor"].fillna(-np.inf).to_numpy(float).copy()
     best = pd.DataFrame({"query_id": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0)})
     step = max(1, PAIRS_AT_ONCE // len(asked))
     for a in range(0, len(ids), step):
-        q, r = np.nonzero(asked_ids[:, None] != ids[a:a + step])
-        r += a
-        so_far = np.zeros(len(q))
-        for done in range(0, columns, BLOCK_COLUMNS):
-            block = slice(done, done + BLOCK_COLUMNS)
-            gap = turned_asked[q, block] - turned[r, block]
-            so_far += np.einsum("ij,ij->i", gap, gap)
-            seen = min(done + BLOCK_COLUMNS, columns)
-            doubt = (1 + DOUBT / math.sqrt(seen)) ** 2 if seen < columns else 1 + 1e-9
-            near = so_far * columns / seen <= (lengths[q] - 2 * floor[q]) * doubt
-            q, r, so_far = q[near], r[near], so_far[near]
-        scores = np.einsum("ij,ij->i", asked[q], vectors[r])
+        others = asked_ids[:, None] != ids[a:a + step]
+        q, r = surviving_pairs(turned_asked, turned[a:a + step], lengths - 2 * floor, others)
+        scores = np.einsum("ij,ij->i", asked[q], vectors[r + a])
         # Queries are numbered by their row here, and named at the end.
-        best = best_hits(np.concatenate([best["query_id"], q]), np.concatenate([best["vec_id"], ids[r]]),
+        best = best_hits(np.concatenate([best["query_id"], q]), np.concatenate([best["vec_id"], ids[r + a]]),
                          np.concatenate([best["score"], scores]), k)
         full = best.groupby("query_id")["score"].agg(["size", "min"])
         full = full[full["size"] == k]
