@@ -11,7 +11,7 @@ from carecascade.llm.tables import dealt_apart, stored
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """For rows (node, other): ``other`` beside the smallest of the node and all its others."""
     smallest = edges.groupBy(F.col("node").alias("_node")).agg(F.min("other").alias("_least"))
-    return (edges.join(dealt_apart(smallest, "_least"), F.col("node") == F.col("_node"))
+    return (edges.join(dealt_apart(smallest, "_node"), F.col("node") == F.col("_node"))
             .select("node", "other", F.least("node", "_least").alias("least")))
 
 

@@ -171,7 +171,8 @@ def identify(docs: DataFrame, model: ByteConvNet) -> DataFrame:
                 answers.append((model.languages[mean.argmax()], min(float(mean.max()), 1.0)))
             yield pd.DataFrame(answers, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_p", predict("text")).withColumns(
+    # Called non-deterministic so that a filter on its result doesn't run the network a second time.
+    return docs.withColumn("_p", predict.asNondeterministic()("text")).withColumns(
         {"lang_pred": F.col("_p.lang_pred"), "score": F.col("_p.score")}).drop("_p")
 
 

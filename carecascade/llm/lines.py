@@ -52,7 +52,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines that occur more than once, with the place of the first copy as their id ``rank``."""
     groups = (lines.groupBy(F.col("hash").alias("_hash"), F.col("check").alias("_check"))
               .agg(F.min("pos").alias("rank"), F.count(F.lit(1)).alias("_n")).filter("_n > 1"))
-    return (lines.join(dealt_apart(groups, "rank"), (F.col("hash") == F.col("_hash")) & (F.col("check") == F.col("_check")))
+    return (lines.join(dealt_apart(groups, "_hash", "_check"), (F.col("hash") == F.col("_hash")) & (F.col("check") == F.col("_check")))
             .select("pos", "last", "words", "rank"))
 
 
@@ -136,7 +136,7 @@ def later_copies(runs: DataFrame, repeated: DataFrame) -> DataFrame:
             .select("last", "start", "length", "head", "tail"))
     first = (told.groupBy(F.col("length").alias("_length"), F.col("head").alias("_head"), F.col("tail").alias("_tail"))
              .agg(F.min("start").alias("first")))
-    return (told.join(dealt_apart(first, "first"), (F.col("length") == F.col("_length")) & (F.col("head") == F.col("_head"))
+    return (told.join(dealt_apart(first, "_length", "_head", "_tail"), (F.col("length") == F.col("_length")) & (F.col("head") == F.col("_head"))
                       & (F.col("tail") == F.col("_tail")))
             .filter("start > first").select("last", "start", "length"))
 

@@ -22,14 +22,14 @@ def stored(df: DataFrame) -> DataFrame:
     return cut_lineage(df, output_root(df.sparkSession) + "/checkpoints")
 
 
-def dealt_apart(groups: DataFrame, column: str) -> DataFrame:
+def dealt_apart(groups: DataFrame, *keys: str) -> DataFrame:
     """One row per key, moved away from where its rows were grouped.
 
     Joined as they are, the grouped rows would tie the other side to their
     partitions; dealt anew, both sides are shuffled for the join and adaptive
     execution can split a key that holds a large share of the other side.
     """
-    return groups.repartition(F.col(column))
+    return groups.repartition(F.xxhash64(*keys))
 
 
 def sha256_hex(value: Column) -> Column:
