@@ -88,7 +88,7 @@ def loess_trend(df: DataFrame, by: Sequence[str], x: str, y: str, span: float =
     q = F.ceil(F.col("_n") * F.lit(span))
     radius = F.max(F.when(F.col("_rank") <= q, F.col("_dist"))).over(Window.partitionBy(*by, "_x0"))
     pairs = pairs.withColumn("_d", radius)
-    ratio = F.col("_dist") / F.col("_d")
+    ratio = F.try_divide("_dist", "_d")
     w = F.when((F.col("_d") > 0) & (ratio < 1), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
     u = (F.col("_x") - F.col("_x0")).cast("double")
     yy = F.col("_y")

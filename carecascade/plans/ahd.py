@@ -194,14 +194,8 @@ def transfer_label() -> Column:
 
 
 def visit_keys(reg: Register) -> DataFrame:
-    """Distinct visit keys with a patient and a visit date, hash-partitioned on (patient, visit_dmy).
-
-    That one shuffle serves the de-duplication, the within-day step of the
-    appointment gaps and every later join on the visit day, and it spreads
-    a patient with very many visits over its visit days.
-    """
-    return (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
-            .select(*VISIT_KEY).repartition("patient", "visit_dmy").distinct())
+    """Distinct visit keys with a patient and a visit date, still partitioned by patient and day."""
+    return reg.dated_visits.select(*VISIT_KEY).distinct()
 
 
 def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = False) -> DataFrame:
@@ -213,7 +207,6 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
     """
     distinct_keys = visit_keys(reg)
     keys = previous_appointments(distinct_keys)
-    # Visit days come from the same partitioned keys, so the visit table is scanned and shuffled once.
     days = distinct_keys.select("patient", "visit_dmy")
     if period_only:
         in_period = F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from carecascade.codes import (HOSP_CRAG_DONE, HOSP_CRAG_POSITIVE, HOSP_LAM_ON_TB_TREATMENT, HOSP_LAM_POSITIVE,
                                HOSP_LAM_READ, HOSP_ON_ART, HOSP_YES)
 from carecascade.functions.derive import month_label, split_at_letter_digit, whole_calendar_months
-from carecascade.functions.text import clean_text
 from carecascade.operators.summaries import indicator_counts
 from carecascade.plans.register import Register
 
@@ -79,7 +78,7 @@ def inpatient_vl(spark: SparkSession, root: str, start: str = "2022-01-01", end:
 
 def study_crag_split(spark: SparkSession, root: str) -> DataFrame:
     """The study's composite CrAg field split into result word and titre."""
-    study = Register(spark, root).export("study")
-    crag = clean_text(F.col("crag"))
+    # Loading has trimmed the text already; the word NULL in it is a result like any other.
+    study, crag = Register(spark, root).export("study"), F.col("crag")
     pieces = split_at_letter_digit(crag)
     return study.select(crag.alias("crag"), F.get(pieces, 0).alias("cragresult"), F.get(pieces, 1).alias("cragres"))

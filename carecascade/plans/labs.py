@@ -36,8 +36,9 @@ def quarter_labels(start: dt.date, end: dt.date) -> list[str]:
 def lab_visit_matches(reg: Register, test: str = "CD4A", lo: int = -7, hi: int = 7) -> DataFrame:
     """Every lab result of ``test`` within ``[visit+lo, visit+hi]`` of each distinct visit key."""
     keys = reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull()).select(*VISIT_KEY).distinct()
-    labs = (reg.lab_rows.filter((F.col("lab_id") == test) & (F.col("lab_v").isNotNull() | F.col("lab_t").isNotNull()))
-            .select("patient", "lab_dmy", "lab_v", "lab_t").distinct())
+    # Rows that differ in their episode only are different results, so each is matched.
+    labs = (reg.labs_of(test).filter(F.col("lab_v").isNotNull() | F.col("lab_t").isNotNull())
+            .select("patient", "lab_dmy", "lab_v", "lab_t"))
     return band_join(keys, labs, ["patient"], "visit_dmy", "lab_dmy", lo, hi, VISIT_KEY).select(
         *VISIT_KEY, "lab_dmy", "lab_v", "lab_t")
 
@@ -48,29 +49,24 @@ def lab_visit_band(spark: SparkSession, root: str, test: str = "CD4A", lo: int =
 
 
 def volumes(reg: Register, test: str, start: dt.date, end: dt.date, grains=GRAINS) -> DataFrame:
-    """Tests of one type in the period per month, per facility (valued only), or per facility and quarter."""
-    labs = (reg.labs.filter((F.col("lab_id") == test) & _in_period("lab_dmy", start, end))
-            .join(reg.patients.select("patient", "facility"), "patient", "left"))
+    """Tests of one type in the period per month, per facility (valued only), or per facility and quarter.
+
+    Tests are counted once per facility and month; the grains sum these counts.
+    """
+    for grain in set(grains) - set(GRAINS):
+        raise ValueError(f"unknown grain {grain!r}")
+    counted = (reg.labs_of(test).filter(_in_period("lab_dmy", start, end))
+               .join(reg.patients.select("patient", "facility"), "patient", "left")
+               .groupBy("facility", F.trunc("lab_dmy", "month").alias("first_day"))
+               .agg(F.count(F.lit(1)).alias("all"), F.count("lab_v").alias("valued")))
     null = F.lit(None).cast("string")
-    parts = []
-    for grain in grains:
-        if grain == "month":
-            part = labs.groupBy(month_label(F.col("lab_dmy")).alias("month")).agg(F.count(F.lit(1)).alias("tests")) \
-                .select(F.lit(grain).alias("grain"), "month", null.alias("facility"), null.alias("quarter"), "tests")
-        elif grain == "facility":
-            part = labs.filter(F.col("lab_v").isNotNull()).groupBy("facility").agg(F.count(F.lit(1)).alias("tests")) \
-                .select(F.lit(grain).alias("grain"), null.alias("month"), "facility", null.alias("quarter"), "tests")
-        elif grain == "facility_quarter":
-            part = labs.groupBy("facility", quarter_label(F.col("lab_dmy")).alias("quarter")) \
-                .agg(F.count(F.lit(1)).alias("tests")) \
-                .select(F.lit(grain).alias("grain"), null.alias("month"), "facility", "quarter", "tests")
-        else:
-            raise ValueError(f"unknown grain {grain!r}")
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    month, quarter = month_label(F.col("first_day")), quarter_label(F.col("first_day"))
+    of = {"month": (month, null, null, F.col("all")), "facility": (null, F.col("facility"), null, F.col("valued")),
+          "facility_quarter": (null, F.col("facility"), quarter, F.col("all"))}
+    rows = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), *[
+        c.alias(n) for c, n in zip(of[g], ("month", "facility", "quarter", "tests"))]) for g in grains]))
+    return (counted.select(rows.alias("r")).select("r.*").filter("tests > 0")
+            .groupBy("grain", "month", "facility", "quarter").agg(F.sum("tests").alias("tests")))
 
 
 def lab_volume(spark: SparkSession, root: str, test: str = "RNA", start: str = "2022-01-01",
@@ -91,7 +87,7 @@ def initiation_incidence(spark: SparkSession, root: str, since: str = "2021-01-0
 
 def cd4_summary(spark: SparkSession, root: str, start: str = "2022-01-01", end: str = "2022-03-31") -> DataFrame:
     """CD4 tests in the period: all rows, under 200, 200 and over."""
-    cd4 = Register(spark, root).labs.filter((F.col("lab_id") == "CD4A") & _in_period("lab_dmy", _date(start), _date(end)))
+    cd4 = Register(spark, root).labs_of("CD4A").filter(_in_period("lab_dmy", _date(start), _date(end)))
     return cd4.agg(F.count(F.lit(1)).alias("total"),
                    F.count_if(F.coalesce(F.col("lab_v") < 200, F.lit(False))).alias("lt200"),
                    F.count_if(F.coalesce(F.col("lab_v") >= 200, F.lit(False))).alias("ge200"))
@@ -103,8 +99,7 @@ def reflex(reg: Register, test: str, start: dt.date, end: dt.date) -> DataFrame:
     Results are first reduced to one per patient and month (``+`` if any is),
     so several results in a month count a CD4 once.
     """
-    cd4 = (reg.labs.filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
-                           & _in_period("lab_dmy", start, end))
+    cd4 = (reg.labs_of("CD4A").filter(F.col("lab_v").isNotNull() & _in_period("lab_dmy", start, end))
            .withColumn("month", F.trunc("lab_dmy", "month")))
     results = (reg.labs.filter((F.col("lab_id") == test) & F.col("lab_t").isin("+", "-") & F.col("lab_dmy").isNotNull())
                .groupBy("patient", F.trunc("lab_dmy", "month").alias("month"))

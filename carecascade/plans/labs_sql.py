@@ -4,7 +4,7 @@ from carecascade.plans.sql_common import quarter_sql, trimmed, with_register
 
 LAB_VISIT_BAND_SQL = with_register("""
 keys AS (SELECT DISTINCT patient, visit_dmy, next_visit_dmy, tb_status FROM vis_c WHERE patient IS NOT NULL),
-lb AS (SELECT DISTINCT patient, lab_dmy, lab_v, lab_t FROM labs
+lb AS (SELECT patient, lab_dmy, lab_v, lab_t FROM labs
        WHERE lab_id = 'CD4A' AND (lab_v IS NOT NULL OR lab_t IS NOT NULL))
 SELECT k.patient, k.visit_dmy, k.next_visit_dmy, k.tb_status, l.lab_dmy, l.lab_v, l.lab_t
 FROM keys k LEFT JOIN lb l ON l.patient = k.patient AND l.lab_dmy BETWEEN k.visit_dmy - 7 AND k.visit_dmy + 7""")

@@ -76,9 +76,9 @@ def snapshot(reg: Register, as_of: dt.date) -> DataFrame:
                   .withColumnRenamed("visit_dmy", "last_visit_dmy"))
     pats = reg.patients.select("patient", "birth_dmy", "haart_dmy", "outcome", "facility")
     base = current.join(last_visit, "patient", "left").join(pats, "patient", "left")
-    vl = best_per_day(reg.lab_rows.filter((F.col("lab_id") == "RNA") & F.col("lab_v").isNotNull()),
+    vl = best_per_day(reg.labs_of("RNA").filter(F.col("lab_v").isNotNull()),
                       ["patient"], "lab_dmy", ["lab_v"], [-F.col("lab_v")])
-    found = attach_latest(base, ["patient"], "last_visit_dmy",
+    found = attach_latest(last_visit.select("patient", "last_visit_dmy"), ["patient"], "last_visit_dmy",
                           [Attachment("vl", vl, "lab_dmy", ("lab_v",), -365, 0, (("lab_v", "last_vl"),))])
     age = years_floor(F.col("birth_dmy"), F.lit(as_of))
     on_art = years_floor(F.col("haart_dmy"), F.lit(as_of))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carecascade.codes import DRUG_CODES, FREE_TEXT_SKIP_PREFIXES, METHOD_NEW, METHOD_TRANSFER_IN
 from carecascade.functions.text import MISSING_SENTINELS, clean_names, first_number, iso_date, strip_space
 from carecascade.sources import exports
+from carecascade.session import cut_lineage, output_root
 from carecascade.sources.register import REGISTER_TABLES, load_table, table_path
 
 NUMERIC_COLUMNS = ("lab_v", "who_stage")
@@ -31,6 +32,7 @@ PATIENT_COLUMNS = ["patient", "facility", "gender", "birth_dmy", "haart_dmy", "m
 VISIT_COLUMNS = ["patient", "visit_dmy", "next_visit_dmy", "tb_status", "who_stage", "vis_year", "facility",
                  "gender", "birth_dmy", "haart_dmy", "method_into_art", "transfer_in_dmy", "outcome",
                  "outcome_dmy", "enrol_date", "folder_number"]
+FREE_TEXT_COLUMNS = ["user_defined_visit_var2", "user_defined_visit_var3"]
 LAB_COLUMNS = ["patient", "lab_dmy", "lab_id", "lab_v", "lab_t", "episode_type", "episode_id"]
 DRUG_COLUMNS = ["patient", "art_id", "drug", "art_sd_dmy", "art_ed_dmy", "facility", "birth_dmy",
                 "haart_dmy", "outcome"]
@@ -89,21 +91,6 @@ def free_text_results(text: Column, skip_prefixes: tuple[str, ...] = FREE_TEXT_S
             .when(low.startswith("p"), F.lit("+")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source over the cluster's cores when its scan arrives in fewer splits.
-
-    An export written as one small file (one row group) scans as a single
-    task, which would run all per-value cleaning on one core.  Large sources
-    already arrive in many splits and are left as they are, so at scale no
-    shuffle is added.  Every branch of a job reads the same spread table, so
-    Spark reuses that one exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Register:
     """Lazy cleaned register over one folder of exports (one file or folder per table)."""
 
@@ -118,18 +105,21 @@ class Register:
         """The table as exported, every column as text."""
         key = "raw:" + name
         if key not in self._cache:
-            self._cache[key] = spread(load_table(self.spark, self.root, name, self.fmt))
+            self._cache[key] = load_table(self.spark, self.root, name, self.fmt)
         return self._cache[key]
 
     def cleaned_with_repeats(self, name: str) -> DataFrame:
         """Cleaned and typed table, repeated rows still present."""
-        return with_derived(clean_table(self.raw(name), name), name)
+        key = "repeats:" + name
+        if key not in self._cache:
+            self._cache[key] = with_derived(clean_table(self.raw(name), name), name)
+        return self._cache[key]
 
     def cleaned(self, name: str) -> DataFrame:
         """Cleaned table with exact repeated rows dropped."""
         key = "clean:" + name
         if key not in self._cache:
-            self._cache[key] = with_derived(clean_table(self.raw(name), name).distinct(), name)
+            self._cache[key] = self.cleaned_with_repeats(name).distinct()
         return self._cache[key]
 
     # ------------------------------------------------------------ merged registers
@@ -158,12 +148,24 @@ class Register:
         attrs = self.patients.select("patient", *[c for c in VISIT_COLUMNS[6:]], "hivp_dmy", "haart")
         return vis.join(attrs, "patient", "left")
 
+    @cached_property
+    def dated_visits(self) -> DataFrame:
+        """Distinct dated visit rows with their free text, partitioned by patient and day.
+
+        Visit keys, visit days and free-text results all come from these rows.
+        They are computed once and kept in the checkpoint folder, so the visit
+        table is read and shuffled once however many of the three a job needs;
+        the partitioning spreads a patient with very many visits over its days.
+        """
+        rows = (self.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+                .select(*VISIT_COLUMNS[:4], *FREE_TEXT_COLUMNS).repartition("patient", "visit_dmy").distinct())
+        return cut_lineage(rows, f"{output_root(self.spark)}/checkpoints")
+
     @cached_property
     def free_text_rows(self) -> DataFrame:
         """CrAg and LAM results typed as visit free text, as lab rows (repeats not removed)."""
-        vis = (self.cleaned_with_repeats("vis")
-               .filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull()
-                       & (F.col("user_defined_visit_var2").isNotNull() | F.col("user_defined_visit_var3").isNotNull()))
+        vis = (self.dated_visits
+               .filter(F.col("user_defined_visit_var2").isNotNull() | F.col("user_defined_visit_var3").isNotNull())
                .join(self.patient_keys, "patient", "left_semi"))
         pairs = F.explode(F.array(
             F.struct(F.lit("CRAG").alias("lab_id"), free_text_results(F.col("user_defined_visit_var2")).alias("lab_t")),
@@ -190,6 +192,17 @@ class Register:
                 .filter(F.col("patient").isNotNull())
                 .distinct())
 
+    @cached_property
+    def measured_labs(self) -> DataFrame:
+        """CD4 and viral-load results, repeats dropped; free text never holds these, so visits aren't read."""
+        return (self.cleaned("lab").select(*LAB_COLUMNS)
+                .filter(F.col("patient").isNotNull() & F.col("lab_id").isin("CD4A", "RNA")))
+
+    def labs_of(self, test: str) -> DataFrame:
+        """All distinct results of one test."""
+        source = self.measured_labs if test in ("CD4A", "RNA") else self.labs
+        return source.filter(F.col("lab_id") == test)
+
     @cached_property
     def lab_rows(self) -> DataFrame:
         """Lab and free-text results with repeats kept, for jobs that only take minima or maxima."""
