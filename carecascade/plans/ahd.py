@@ -243,17 +243,29 @@ def never_tested_patients(reg: Register, before: dt.date) -> DataFrame:
     return reg.patient_keys.join(tested, "patient", "left_anti")
 
 
+def first_cd4_dates(reg: Register) -> DataFrame:
+    """Patients of the register (``_known``) with the date of their first valued CD4, null if they have none."""
+    first = (reg.cleaned_with_repeats("lab").filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull())
+             .groupBy("patient").agg(F.min("lab_dmy").alias("_first_cd4")))
+    return reg.patient_keys.withColumn("_known", F.lit(True)).join(first, "patient", "left")
+
+
 def _chosen(fields: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in fields])
 
 
 def cohort_visits(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
-    """``(category, patient, chosen visit fields...)``: each patient's visit for each cohort it is in.
+    """``(category, patient, chosen visit fields...)``: each patient's visit for each cohort it is in."""
+    return sort_into_cohorts(reg, eligible(reg, rules), rules, _lit(rules.start))
+
+
+def sort_into_cohorts(reg: Register, ev: DataFrame, rules: CascadeRules, start: Column,
+                      by: tuple[str, ...] = ()) -> DataFrame:
+    """Cohorts of the enriched visits ``ev``, formed anew for each value of ``by``; ``start`` is the period's first day.
 
     One aggregation per patient finds every cohort's candidate visit; later
     cohorts then exclude patients of earlier ones.
     """
-    ev = eligible(reg, rules)
     covered = F.col("last3cd4_value").isNotNull() & F.col("cd4_value").isNull()
     not_covered = ~covered if rules.exclude_covered else F.lit(True)
     is_new = ((F.col("visit_dmy") == F.col("haart_dmy")) & (F.col("method_into_art") == METHOD_NEW)
@@ -268,7 +280,7 @@ def cohort_visits(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
     def pick(cond: Column) -> Column:
         return F.max(F.when(F.coalesce(cond, F.lit(False)), row))
 
-    per_patient = ev.groupBy("patient").agg(
+    per_patient = ev.groupBy("patient", *by).agg(
         pick(is_new).alias("ni"),
         pick(is_returnee).alias("ret"),
         pick(is_high_vl).alias("hvl"),
@@ -276,22 +288,22 @@ def cohort_visits(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
         F.max(row).alias("latest"),
         F.first("enrol_date", ignorenulls=True).alias("_enrol"),
     )
-    never = never_tested_patients(reg, rules.start).withColumn("_never", F.lit(True))
-    pp = per_patient.join(never, "patient", "left")
+    pp = (per_patient.join(first_cd4_dates(reg), "patient", "left")
+          .withColumn("_never", F.col("_known") & F.coalesce(F.col("_first_cd4") >= start, F.lit(True))))
     hvl = F.col("hvl")
     if rules.exclude_returnees_from_high_vl:
         hvl = F.when(F.col("ret").isNull(), hvl)
     pp = pp.withColumn("hvl", hvl)
-    long_enrolled = F.datediff(_lit(rules.start), F.col("_enrol")) > rules.enrolled_before_days
+    long_enrolled = F.datediff(start, F.col("_enrol")) > rules.enrolled_before_days
     in_earlier = F.col("ni").isNotNull() | F.col("ret").isNotNull() | F.col("hvl").isNotNull()
     pp = pp.withColumn("nc", F.when(F.coalesce(F.col("_never"), F.lit(False)) & ~in_earlier
                                     & F.coalesce(long_enrolled, F.lit(False)), F.col("nc")))
     pp = pp.withColumn("latest", F.when(~in_earlier & F.col("nc").isNull(), F.col("latest")))
     tagged = F.explode(F.array(*[F.struct(F.lit(label).alias("category"), F.col(c).alias("v"))
                                  for label, c in zip(CATEGORIES, ["ni", "ret", "hvl", "nc", "latest"])]))
-    return (pp.select("patient", tagged.alias("t"))
+    return (pp.select("patient", *by, tagged.alias("t"))
             .filter(F.col("t.v").isNotNull())
-            .select(F.col("t.category").alias("category"), "patient", "t.v.*"))
+            .select(F.col("t.category").alias("category"), "patient", *by, "t.v.*"))
 
 
 def cascade_counts(cohorts: DataFrame, by: list[str] | None = None, rules: CascadeRules = GENERAL) -> DataFrame:
@@ -385,6 +397,21 @@ def ahd_cascade(spark: SparkSession, root: str, start: str | None = None, end: s
     return out.orderBy(category_order(F.col("category")))
 
 
+def ahd_cascade_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The screening cascade for every half-year with an eligible visit, in one pass over the history.
+
+    Cohorts are formed anew for each half-year: age, time since enrolment and
+    earlier CD4 tests are judged at its first day.
+    """
+    reg, visited = Register(spark, root), F.col("visit_dmy")
+    first_month = F.when(F.month(visited) <= 6, 1).otherwise(7)
+    ev = (enrich(reg, GENERAL).withColumn("_half_start", F.make_date(F.year(visited), first_month, F.lit(1)))
+          .filter(F.datediff("_half_start", "birth_dmy") >= GENERAL.min_age_days))
+    cohorts = sort_into_cohorts(reg, ev, GENERAL, F.col("_half_start"), ("_half_start",))
+    half = F.concat(F.date_format("_half_start", "yyyy"), F.when(F.month("_half_start") == 1, "-H1").otherwise("-H2"))
+    return cascade_counts(cohorts.withColumn("half_year", half), ["half_year"])
+
+
 def ahd_cascade_by_facility(spark: SparkSession, root: str, start: str | None = None,
                             end: str | None = None) -> DataFrame:
     """The AHD cascade per facility under the site rules."""
