@@ -28,23 +28,8 @@ def year_label(col: Column) -> Column:
     return F.format_string("%d", F.year(col))
 
 
-def quarter_index(col: Column) -> Column:
-    """Evenly spaced quarter number ``4*year + quarter`` for trend fits."""
-    return F.year(col) * 4 + F.quarter(col)
-
-
-def shifted_year(col: Column, lag_months: int = 3) -> Column:
-    """Year after moving the date back ``lag_months`` calendar months (clamped at month end)."""
-    return F.year(F.add_months(col, -lag_months))
-
-
 # ---------------------------------------------------------------- elapsed time
 
-def days_between(start: Column, end: Column) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(end, start)
-
-
 def years_floor(start: Column, end: Column) -> Column:
     """Completed 365-day years."""
     return F.floor(F.datediff(end, start) / 365).cast("int")
@@ -82,11 +67,6 @@ def cd4_band(col: Column) -> Column:
     return band(col, [(col < 200, "0-199"), (col < 1000, "200-999")], "1000+")
 
 
-def cd4_two_way(col: Column) -> Column:
-    """Two-way CD4 band: ``<200``, ``>=200``."""
-    return band(col, [(col < 200, "<200")], ">=200")
-
-
 def age_band_floor(age: Column) -> Column:
     """Age band on completed years: ``<5``, ``5-9``, ``10-14``, ``15-19``, ``>19``."""
     return band(age, [(age < 5, "<5"), (age <= 9, "5-9"), (age <= 14, "10-14"), (age <= 19, "15-19")], ">19")

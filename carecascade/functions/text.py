@@ -49,11 +49,6 @@ def first_number(col: Column) -> Column:
     return F.regexp_extract(F.replace(col, F.lit(","), F.lit("")), FIRST_NUMBER, 0).try_cast("double")
 
 
-def as_date(col: Column) -> Column:
-    """Date part of a spreadsheet date-time (or a date)."""
-    return col.cast("date")
-
-
 def snake_case(name: str) -> str:
     """ASCII snake_case form of a header: accents folded, other characters to ``_``."""
     ascii_name = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()
@@ -73,8 +68,3 @@ def clean_names(df: DataFrame) -> DataFrame:
         seen[base] = count + 1
         names.append(base if count == 0 else f"{base}_{count + 1}")
     return df.toDF(*names)
-
-
-def trim_table(df: DataFrame, sentinels: tuple[str, ...] = MISSING_SENTINELS) -> DataFrame:
-    """Every column as trimmed text, sentinels as null."""
-    return df.select(*[clean_text(F.col(f"`{c}`"), sentinels).alias(c) for c in df.columns])

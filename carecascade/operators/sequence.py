@@ -50,11 +50,6 @@ def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> D
     return df.groupBy(*keys).agg(best.alias("_top")).select(*keys, *[F.col("_top")[c].alias(c) for c in rest])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Top row per key ordered by ``order`` descending, nulls last."""
-    return top_per_key(df, keys, [F.col(c) for c in order])
-
-
 def previous_appointments(visit_keys: DataFrame) -> DataFrame:
     """Add ``last_next_app`` and ``miss_app_days`` to distinct visit keys.
 

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from carecascade.functions.derive import percent
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Row count per key (null is a group); a global count when ``keys`` is empty."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def indicator_counts(df: DataFrame, keys: Sequence[str], counts: Mapping[str, Column],
                      ratios: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Named conditional counts per key in one aggregation (null counts as false), then ratios.
@@ -29,18 +24,6 @@ def indicator_counts(df: DataFrame, keys: Sequence[str], counts: Mapping[str, Co
     return out
 
 
-def with_total(summary: DataFrame, label_col: str, label: str, counts: Sequence[str],
-               by: Sequence[str] = ()) -> DataFrame:
-    """Append a total row per ``by`` group that sums the count columns; other columns are null."""
-    totals = summary.groupBy(*by).agg(*[F.sum(c).alias(c) for c in counts]).withColumn(label_col, F.lit(label))
-    return summary.unionByName(totals, allowMissingColumns=True)
-
-
-def pivot_counts(df: DataFrame, rows: Sequence[str], col: str, values: Sequence[str]) -> DataFrame:
-    """Cross-tab of row counts; empty cells stay null."""
-    return df.groupBy(*rows).pivot(col, list(values)).count()
-
-
 def to_long(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "measure",
             value: str = "value") -> DataFrame:
     """Wide to long, keeping nulls."""

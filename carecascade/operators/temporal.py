@@ -26,15 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition where null equals null on every listed column."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _day(col: Column) -> Column:
     return F.unix_date(col)
 
@@ -173,17 +164,6 @@ def latest_in_band(left: DataFrame, right: DataFrame, by: Sequence[str], anchor:
     return left.join(found, list(by) + [anchor], "left")
 
 
-def asof_lookback(left: DataFrame, right: DataFrame, by: Sequence[str], anchor: str, date: str,
-                  values: Sequence[str], days: int, inclusive: bool = False,
-                  order: Sequence[Column] | None = None, prefix: str = "match") -> DataFrame:
-    """Backward as-of join: latest right row at most ``days`` before the anchor.
-
-    ``inclusive`` decides whether the anchor day itself counts.
-    """
-    return latest_in_band(left, right, by, anchor, date, values, -days, 0 if inclusive else -1,
-                          order, prefix)
-
-
 # ---------------------------------------------------------------- validity intervals
 
 def active_items(anchors: DataFrame, intervals: DataFrame, by: Sequence[str], anchor: str,
@@ -217,32 +197,4 @@ def active_items(anchors: DataFrame, intervals: DataFrame, by: Sequence[str], an
             .select(*by, F.col("_d").alias(anchor), item))
 
 
-def interval_join(events: DataFrame, episodes: DataFrame, by: Sequence[str], at: str,
-                  start: str, end: str) -> DataFrame:
-    """Events paired with every episode of the same key with ``start <= at`` and (``end`` null or ``end > at``).
-
-    Use :func:`active_items` when only the distinct active items matter; this
-    form returns each matching episode row.
-    """
-    by = list(by)
-    e = episodes.select(*by, *[F.col(c).alias(c) for c in episodes.columns if c not in by])
-    cond = [events[c] == e[c] for c in by]
-    cond.append(e[start] <= events[at])
-    cond.append(e[end].isNull() | (e[end] > events[at]))
-    joined = events.join(e, cond, "inner")
-    return joined.select(*[events[c] for c in events.columns],
-                         *[e[c] for c in e.columns if c not in by])
-
-
 # ---------------------------------------------------------------- membership
-
-def in_cohort(df: DataFrame, cohort: DataFrame, on: Sequence[str] | str = "patient") -> DataFrame:
-    """Rows whose key is in the cohort (semi join)."""
-    return df.join(cohort, on if isinstance(on, str) else list(on), "left_semi")
-
-
-def not_in_cohorts(df: DataFrame, *cohorts: DataFrame, on: Sequence[str] | str = "patient") -> DataFrame:
-    """Rows whose key is in none of the cohorts (anti joins)."""
-    for cohort in cohorts:
-        df = df.join(cohort, on if isinstance(on, str) else list(on), "left_anti")
-    return df

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,12 +88,19 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return conform(df, REGISTER_COLUMNS.get(name, []), OPTIONAL_COLUMNS.get(name, []), name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def load_register(spark: SparkSession, root: str, tables: Iterable[str] | None = None,
                   fmt: str = "parquet", include_optional: bool = True) -> dict[str, DataFrame]:
     """Load the named register tables (all eight by default) as text DataFrames.
 
     Optional tables (infant and pregnancy registers) are loaded when present
-    and silently skipped when absent; a missing required table or column fails.
+    and skipped only when their path is absent; one that can't be read fails, as
+    does a missing required table or column.
     """
     names = list(tables) if tables is not None else list(REGISTER_TABLES)
     out = {name: load_table(spark, root, name, fmt) for name in names}
@@ -102,10 +108,9 @@ def load_register(spark: SparkSession, root: str, tables: Iterable[str] | None =
         for name in OPTIONAL_TABLES:
             if name in out:
                 continue
-            try:
-                out[name] = read_text_table(spark, table_path(root, name, fmt), fmt)
-            except AnalysisException:
-                continue
+            path = table_path(root, name, fmt)
+            if path_exists(spark, path):
+                out[name] = read_text_table(spark, path, fmt)
     return out
 
 
