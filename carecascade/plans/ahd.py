@@ -29,7 +29,7 @@ from carecascade.codes import METHOD_NEW, OUTCOMES_TRANSFERRED_OUT
 from carecascade.functions.derive import cd4_band, percent, quarter_label
 from carecascade.operators.sequence import previous_appointments
 from carecascade.plans.register import Register
-from carecascade.session import cut_lineage, output_root
+from carecascade.session import output_root
 
 VISIT_KEY = ["patient", "visit_dmy", "next_visit_dmy", "tb_status"]
 
@@ -505,16 +505,17 @@ def ahd_report(spark: SparkSession, root: str, run_date: str | None = None, out:
                start: str | None = None, end: str | None = None) -> DataFrame:
     """Whole flagship run written under a dated folder, replacing an earlier run of that date.
 
-    The chosen cohort visits are computed once and checkpointed (cutting the
-    plan's lineage), then the cascade table and one line list per named
-    cohort are written from them, each with ``overwrite``, so a rerun of the
-    same date leaves one complete copy.  Returns the cascade counts.
+    The chosen cohort visits are computed once and written as a table of the
+    report; the cascade table and one line list per named cohort are made from
+    it.  Each is written with ``overwrite``, so a rerun of the same date leaves
+    one complete copy.  Returns the cascade counts.
     """
     rules = GENERAL.with_period(start, end)
     run_date = run_date or dt.date.today().isoformat()
     folder = report_folder(spark, out, run_date)
     reg = Register(spark, root)
-    cohorts = cut_lineage(cohort_visits(reg, rules), f"{output_root(spark, out)}/checkpoints")
+    cohort_visits(reg, rules).write.mode("overwrite").parquet(f"{folder}/cohort_visits")
+    cohorts = spark.read.parquet(f"{folder}/cohort_visits")
     cascade_counts(cohorts, rules=rules).write.mode("overwrite").parquet(f"{folder}/cascade")
     lists = line_lists(cohorts)
     for category in NAMED_COHORTS:
@@ -529,9 +530,8 @@ def latest_cd4_distribution(spark: SparkSession, root: str, start: str | None =
                             end: str | None = None) -> DataFrame:
     """Each patient's latest CD4 in the period (same-day ties: lowest), counted by band."""
     rules = GENERAL.with_period(start, end)
-    cd4 = (Register(spark, root).labs
-           .filter((F.col("lab_id") == "CD4A") & F.col("lab_v").isNotNull()
-                   & F.col("lab_dmy").between(_lit(rules.start), _lit(rules.end))))
+    cd4 = (Register(spark, root).labs_of("CD4A")
+           .filter(F.col("lab_v").isNotNull() & F.col("lab_dmy").between(_lit(rules.start), _lit(rules.end))))
     latest = cd4.groupBy("patient").agg(F.max(F.struct("lab_dmy", (-F.col("lab_v")).alias("neg")))["neg"].alias("neg"))
     return (latest.select(cd4_band(-F.col("neg")).alias("cd4_category"))
             .groupBy("cd4_category").agg(F.count(F.lit(1)).alias("patients")))
