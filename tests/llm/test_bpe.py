@@ -39,7 +39,7 @@ def test_every_character_splits_as_the_reference_does(spark, reference):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     differing = [r.doc_id for r in bpe.encode(docs, bpe.default_vocabulary()).collect()
                  if r.token_ids != reference.encode_ordinary(r.text)]
-    assert len(differing) <= 3, differing
+    assert not differing
 
 
 def test_digests(spark, reference):
