@@ -20,7 +20,8 @@ and a shard returns links that connect its groups, not all pairs in them.
 
 A text of fewer words than a shingle is one shingle; one without words, or
 null, has fingerprint zero and links like any other.  Rows without an id link
-only through an equal fingerprint.
+only through an equal fingerprint.  Rows that share an id are compared by their
+own texts.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecascade.llm.graph import connected_components
@@ -40,7 +41,9 @@ from carecascade.llm.tables import read_table, stored
 SEED = 42
 BITS = 64
 PARTS = 3
+# The part of the tree that makes shards has this many levels, and more once a shard would pass the rows given.
 SHARD_DEPTH = 10
+SHARD_ROWS = 1 << 18
 COMPARED_AT_ONCE = 256
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -130,8 +133,8 @@ def shard_links(values: np.ndarray, ids: np.ndarray, mask: np.uint64, radius: in
 def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) between ids of ``prints`` (id, fingerprint; each fingerprint once) that connect all near ones."""
     masks, radius = part_masks(), max_distance // PARTS
-    draw = np.random.default_rng(SEED)
-    vantage = draw.integers(0, 1 << BITS, (PARTS, 1 << SHARD_DEPTH), np.uint64)
+    depth = max(SHARD_DEPTH, (prints.count() // SHARD_ROWS).bit_length())
+    vantage = np.random.default_rng(SEED).integers(0, 1 << BITS, (PARTS, 1 << depth), np.uint64)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,20 +160,39 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return placed.repartition("shard").mapInPandas(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, fingerprint and component_id, the smallest doc_id of its group."""
-    ids = stored(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"))
-    first = ids.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+def grouped_texts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, fingerprint and component_id."""
+    ids = stored(fingerprints(docs.select("doc_id", "text"), shingle_words)
+                 .select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
+    first = stored(ids.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(near_links(first.filter("id is not null"), max_distance))
     named = (first.join(groups, F.col("id") == F.col("node"), "left")
              .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "id").alias("component_id")))
     return ids.join(named, F.col("fingerprint") == F.col("_print")).drop("_print")
 
 
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, fingerprint and component_id, the smallest doc_id of its group."""
+    return grouped_texts(docs, shingle_words, max_distance).drop("text_hash")
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id; rows without an id stay."""
-    later = near_duplicates(docs, shingle_words, max_distance).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: the one with the smallest doc_id, then the smallest hash of its text."""
+    rows = stored(grouped_texts(docs, shingle_words, max_distance))
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # A group has several leading rows only if rows share an id or have none; these few are settled apart.
+    rivals = Window.partitionBy("doc_id", "lone")
+    tied = stored(rows.filter(leads).withColumn("lone", F.when(F.col("doc_id").isNull(), F.col("fingerprint")))
+                  .withColumn("rows", F.count(F.lit(1)).over(rivals)).withColumn("first", F.min("text_hash").over(rivals))
+                  .filter("rows > 1").select("doc_id", "text_hash", "first").distinct())
+
+    def named(keys: DataFrame) -> DataFrame:
+        return keys.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    settled = docs.join(named(tied.filter("text_hash = first")), same).dropDuplicates(["_doc_id", "_text_hash"])
+    others = docs.join(named(rows.filter(~leads)).union(named(tied)), same, "left_anti")
+    return others.select(*docs.columns).union(settled.select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,11 @@ def test_rows_without_text_or_id(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = spark.createDataFrame([(None, "lone words here today"), (None, "same"), (5, "same")], schema)
     assert sorted(r.component_id or 0 for r in simhash.near_duplicates(rows).collect()) == [0, 5, 5]
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: repeated rows, an id with two texts of different groups, copies without an id."""
+    a, b, c = ("alpha beta gamma delta " * 9, "one two three four five " * 9, "red green blue white black " * 9)
+    rows = [(1, a), (1, a), (2, b), (5, b), (5, c), (None, a), (None, "no id at all here"), (None, "no id at all here"), (7, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (5, c), (None, "no id at all here"), (7, None)], key=str)
