@@ -177,16 +177,19 @@ def sanitised_text(text: str | None, spans: list) -> str:
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
-    """``docs`` (doc_id, text) with sanitised texts; a document is told by its doc_id."""
-    spans = sanitising_spans(docs.select("doc_id", "text"), **thresholds).filter(F.size("spans") > 0)
+    """``docs`` (doc_id, text) with sanitised texts; a document is told by its doc_id, which may be null, and text."""
+    told = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    spans = sanitising_spans(told, **thresholds).filter(F.size("spans") > 0)
 
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([sanitised_text(t.as_py(), [(s["start"], s["end"], s["kind"]) for s in x.as_py() or []])
                          if x.is_valid else t.as_py() for t, x in zip(texts, spans)], pa.string())
 
-    names = spans.select(F.col("doc_id").alias("_doc_id"), F.col("spans").alias("_spans")).dropDuplicates(["_doc_id"])
-    return (docs.join(names, F.col("doc_id") == F.col("_doc_id"), "left")
+    named = (spans.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("spans").alias("_spans"))
+             .dropDuplicates(["_doc_id", "_text_hash"]))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    return (docs.join(named, same, "left")
             .withColumn("text", rewrite("text", "_spans")).select(*docs.columns))
 
 

@@ -75,3 +75,11 @@ def test_result_has_every_row(spark, tmp_path):
     assert sum(r.n_email for r in rows) == 17
     corpus(spark).limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert sanitise.personal_data(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_rows_without_an_own_id_are_cleaned_too(spark):
+    """Made-up rows: no id, and one id for two texts whose addresses stand in different places."""
+    rows = [(None, "write to jo@mail.example.com"), (None, None), (1, "al@mail.example.com is here"), (1, "here is al@mail.example.com")]
+    clean = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted(
+        [(None, "write to [email]"), (None, None), (1, "[email] is here"), (1, "here is [email]")], key=str)
