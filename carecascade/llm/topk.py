@@ -3,10 +3,10 @@
 Vectors are lifted to one length, so the largest inner product is the smallest
 distance.  Each row is keyed by its nearest pivot and its distance to it, which
 sorts a pivot's rows into annuli.  By the triangle inequality a row at distance d
-from a pivot is at least |d - d(query, pivot)| from the query.  A query first
-looks at the rows of its own pivot; its k-th best score there is a radius beyond
-which no annulus of any pivot needs to be opened, and the radius shrinks as the
-search goes on.
+from a pivot is at least |d - d(query, pivot)| from the query.  So a query opens
+a pivot's annuli from its own distance outwards, and stops at the first whose
+bound lies beyond the k-th best score so far.  It begins with its own pivot; the
+radius found there rules out most annuli of the others, or all.
 
 Null vectors, and those with a null or non-finite component or an uncommon
 length, take no part.  Queries that share an id are one query, and rows with
@@ -37,8 +37,13 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def within_radius(bound: np.ndarray, lengths: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """Whether a row at least ``bound`` away can score ``floor``; rounding never excludes one that just does."""
+    return (bound * (1 - 1e-9)) ** 2 - 1e-6 * lengths <= lengths - 2 * floor
+
+
 def annulus_search(queries: pd.DataFrame, rows: pd.DataFrame, pivots: np.ndarray, longest: float, k: int) -> pd.DataFrame:
-    """The k best rows of one pivot for each query, leaving out annuli that the radius excludes."""
+    """The k best rows of one pivot for each query, whose annuli are opened from the nearest on."""
     rows = rows.sort_values("distance")
     vectors, ids, away = matrix(rows["vector"]), rows["vec_id"].to_numpy(), rows["distance"].to_numpy()
     asked, asked_ids = matrix(queries["vector"]), queries["query_id"].to_numpy()
@@ -46,18 +51,24 @@ def annulus_search(queries: pd.DataFrame, rows: pd.DataFrame, pivots: np.ndarray
     from_pivot = distances(flat, pivots[queries["group"].iloc[:1]])[:, 0]
     floor = queries["floor"].fillna(-np.inf).to_numpy(float).copy()
     lengths = (asked ** 2).sum(axis=1) + longest ** 2
-    found = []
-    for a in range(0, len(rows), ANNULUS_ROWS):
-        b = min(a + ANNULUS_ROWS, len(rows))
-        nearest = np.maximum(np.maximum(away[a] - from_pivot, from_pivot - away[b - 1]), 0)
-        # Rounding of distances must not exclude a row that just reaches the radius.
-        open_ = np.flatnonzero((nearest * (1 - 1e-9)) ** 2 - 1e-6 * lengths <= lengths - 2 * floor)
-        scores = asked[open_] @ vectors[a:b].T
-        scores[asked_ids[open_][:, None] == ids[a:b]] = -np.inf
-        if b - a >= k:
-            floor[open_] = np.maximum(floor[open_], np.partition(scores, -k, axis=1)[:, -k])
-        q, r = np.nonzero((scores >= floor[open_][:, None]) & (scores > -np.inf))
-        found.append((open_[q], ids[a:b][r], scores[q, r]))
+    starts = np.arange(0, len(rows), ANNULUS_ROWS)
+    ends = np.minimum(starts + ANNULUS_ROWS, len(rows))
+    bounds = np.maximum(np.maximum(away[starts] - from_pivot[:, None], from_pivot[:, None] - away[ends - 1]), 0)
+    outwards = np.argsort(bounds, axis=1, kind="stable")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    searching = np.arange(len(asked))
+    for step in range(len(starts)):
+        bound = bounds[searching, outwards[searching, step]]
+        searching = searching[within_radius(bound, lengths[searching], floor[searching])]
+        annuli = outwards[searching, step]
+        for annulus in np.unique(annuli):
+            here, a, b = searching[annuli == annulus], starts[annulus], ends[annulus]
+            scores = asked[here] @ vectors[a:b].T
+            scores[asked_ids[here][:, None] == ids[a:b]] = -np.inf
+            if b - a >= k:
+                floor[here] = np.maximum(floor[here], np.partition(scores, -k, axis=1)[:, -k])
+            q, r = np.nonzero((scores >= floor[here][:, None]) & (scores > -np.inf))
+            found.append((here[q], ids[a:b][r], scores[q, r]))
     q, v, s = (np.concatenate(x) for x in zip(*found))
     good = s >= floor[q]
     return best_hits(asked_ids[q[good]], v[good], s[good], k)
@@ -102,7 +113,7 @@ def exact_top(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             nearest = np.maximum(np.maximum(low - away, away - high), 0)
             lengths = ((asked ** 2).sum(axis=1) + longest ** 2)[:, None]
             floor = batch["floor"].fillna(-np.inf).to_numpy(float)[:, None]
-            reached = ((nearest * (1 - 1e-9)) ** 2 - 1e-6 * lengths <= lengths - 2 * floor) & (groups != batch["home"].to_numpy()[:, None])
+            reached = within_radius(nearest, lengths, floor) & (groups != batch["home"].to_numpy()[:, None])
             q, g = np.nonzero(reached)
             yield batch.iloc[q].assign(group=groups[g])
 
