@@ -108,11 +108,14 @@ def find_licences(docs: DataFrame, templates: DataFrame) -> DataFrame:
     windows = with_windows(known.select("template", "words"), 1)
     bands = (band_keys(windows).select("key", F.col("template"), F.col("start").alias("offset"),
                                        F.size("words").alias("length")).distinct())
-    if windows.count() <= MOST_BROADCAST_WINDOWS:
-        bands = F.broadcast(bands)
-
     texts = docs.select("doc_id", words_of("text").alias("words"))
-    hits = band_keys(with_windows(texts, STEP)).join(bands, "key")
+    keyed = band_keys(with_windows(texts, STEP))
+    if windows.count() <= MOST_BROADCAST_WINDOWS:
+        hits = keyed.join(F.broadcast(bands), "key")
+    else:
+        # Only places are shuffled to meet the templates; each text's words come back once for its candidates.
+        places = keyed.select(F.col("doc_id").alias("_doc_id"), "start", "key").join(bands, "key").drop("key").distinct()
+        hits = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
     # The passage would start where the template does; a fifth of its length is left for changes.
     slack = F.floor(F.col("length") / 5).cast("int") + 1
     begin = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
 from carecascade.llm import licences
 
@@ -17,8 +18,10 @@ def shingles(items: list[str]) -> set[tuple]:
     return {tuple(items[i:i + 5]) for i in range(len(items) - 4)}
 
 
-def test_finds_whole_and_changed_notices(spark):
+@pytest.mark.parametrize("most_broadcast", [licences.MOST_BROADCAST_WINDOWS, 0])
+def test_finds_whole_and_changed_notices(spark, monkeypatch, most_broadcast):
     """Made-up texts around each template: whole, with one word changed, and cut to its first half."""
+    monkeypatch.setattr(licences, "MOST_BROADCAST_WINDOWS", most_broadcast)
     draw = np.random.default_rng(5)
     rows, want = [], set()
     for licence, text in licences.TEMPLATES:
