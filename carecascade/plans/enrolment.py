@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecascade.codes import (GENDER_LABELS, HAART_LABELS, METHOD_LABELS, METHOD_TRANSFER_IN,
+from carecascade.codes import (GENDER_LABELS, HAART_LABELS, METHOD_LABELS, METHOD_NEW, METHOD_TRANSFER_IN,
                                OUTCOME_DEATH_UNKNOWN_LINK, OUTCOME_IN_CARE, OUTCOME_LABELS)
 from carecascade.functions.derive import (folder_date, folder_tail, month_band, months_365, quarter_label,
                                           year_label)
@@ -61,11 +61,15 @@ def folder_dates(spark: SparkSession, root: str) -> DataFrame:
                        folder_tail(F.col("folder_number")).alias("folder_tail"))
 
 
+def is_referral() -> Column:
+    """Whether a folder number marks a short-term hospital referral: it starts with ``CP`` or ends with ``/CP``."""
+    return F.col("folder_number").startswith("CP") | F.col("folder_number").endswith("/CP")
+
+
 def referral_patients(reg: Register, facility: str, start: dt.date | None = None,
                       end: dt.date | None = None) -> DataFrame:
-    """Patients at ``facility`` whose folder number starts with ``CP`` or ends with ``/CP``."""
-    pats = reg.patients.filter((F.col("facility") == facility.strip())
-                               & (F.col("folder_number").startswith("CP") | F.col("folder_number").endswith("/CP")))
+    """Short-term hospital referrals at ``facility``."""
+    pats = reg.patients.filter((F.col("facility") == facility.strip()) & is_referral())
     if start is not None:
         pats = pats.filter(F.col("enrol_date") >= F.lit(start))
     if end is not None:
@@ -79,6 +83,36 @@ def referral_cohort(spark: SparkSession, root: str, facility: str = "HGR Tembeli
     return referral_patients(Register(spark, root), facility, _date(start), _date(end))
 
 
+def referral_report(spark: SparkSession, root: str, start: str = "2016-01-01", end: str = "2021-12-31") -> DataFrame:
+    """What short-term hospital referrals do per facility, quarter and cohort: ART starts, visits and transfers.
+
+    Each count goes by its own date.  Visits and transfers are reduced to
+    distinct ones before they meet the patients.
+    """
+    reg, group = Register(spark, root), ["facility", "quarter", "cohort"]
+    people = reg.patients.filter(is_referral()).select("patient", "facility", "cohort", "haart_dmy", "method_into_art")
+
+    def dated(rows: DataFrame, day: str) -> DataFrame:
+        return (rows.filter(F.col(day).between(F.lit(_date(start)), F.lit(_date(end))))
+                .withColumn("quarter", quarter_label(F.col(day))))
+
+    starts = dated(people, "haart_dmy").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("art_starts"), F.count_if(F.col("method_into_art") == METHOD_NEW).alias("new_patients"),
+        F.count_if(F.col("method_into_art") == METHOD_TRANSFER_IN).alias("transferred_in"))
+    seen = (dated(reg.cleaned_with_repeats("vis"), "visit_dmy").select("patient", "quarter").distinct()
+            .join(people, "patient").groupBy(*group).agg(F.count(F.lit(1)).alias("patients_seen")))
+    leaves = F.coalesce(F.col("facility_from") == F.col("facility"), F.lit(False))
+    moves = (dated(reg.cleaned_with_repeats("transfers"), "transfer_dmy")
+             .select("patient", "transfer_dmy", "facility_from", "facility_to", "quarter").distinct()
+             .join(people, "patient").groupBy(*group)
+             .agg(F.count_if(leaves).alias("transfers_out"),
+                  F.count_if(~leaves & (F.col("facility_to") == F.col("facility"))).alias("transfers_in")))
+    counts = ["art_starts", "new_patients", "transferred_in", "patients_seen", "transfers_out", "transfers_in"]
+    together = starts.unionByName(seen, allowMissingColumns=True).unionByName(moves, allowMissingColumns=True)
+    return (together.groupBy(*group).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+            .filter(F.greatest(*counts) > 0))
+
+
 def patients_in_care(spark: SparkSession, root: str) -> DataFrame:
     """Patients whose latest outcome is in care."""
     pats = Register(spark, root).patients

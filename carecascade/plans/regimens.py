@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecascade.codes import OUTCOME_IN_CARE
@@ -60,6 +60,27 @@ def regimens_at_visits(reg: Register, start: dt.date, end: dt.date) -> DataFrame
             .withColumn("counting", F.length("regimen")))
 
 
+def regimen_spans(drugs: DataFrame) -> DataFrame:
+    """Each patient's longest spans of days on one set of drugs, from ``drugs`` (patient, drug, art_sd_dmy, art_ed_dmy).
+
+    Drugs can change only on days when an episode starts or ends, so the drugs
+    taken on those days tell the whole history.
+    """
+    taken = drugs.filter(F.col("patient").isNotNull() & F.col("drug").isNotNull() & F.col("art_sd_dmy").isNotNull()
+                         & (F.col("art_ed_dmy").isNull() | (F.col("art_ed_dmy") > F.col("art_sd_dmy"))))
+    days = (taken.select("patient", F.explode(F.array("art_sd_dmy", "art_ed_dmy")).alias("start_dmy"))
+            .filter("start_dmy is not null").distinct())
+    active = active_items(days, taken, ["patient"], "start_dmy", "drug", "art_sd_dmy", "art_ed_dmy")
+    history = Window.partitionBy("patient").orderBy("start_dmy")
+    # The days themselves, without a drug, keep those on which the patient stops all drugs.
+    return (active.unionByName(days.withColumn("drug", F.lit(None).cast("string")))
+            .groupBy("patient", "start_dmy").agg(canonical_drug_list(F.collect_set("drug")).alias("regimen"))
+            .withColumn("before", F.lag("regimen").over(history)).filter(~F.col("regimen").eqNullSafe(F.col("before")))
+            .withColumn("end_dmy", F.lead("start_dmy").over(history)).filter("regimen is not null")
+            .withColumn("previous_regimen", F.lag("regimen").over(history))
+            .select("patient", "start_dmy", "end_dmy", "regimen", "previous_regimen"))
+
+
 def current_regimens(reg: Register) -> DataFrame:
     """Each patient's distinct open known drugs as a regimen, with the latest start among them."""
     open_known = reg.drugs.filter(F.col("art_ed_dmy").isNull() & F.col("drug").isNotNull())
@@ -106,6 +127,11 @@ def regimen_at_visit(spark: SparkSession, root: str, start: str = "2021-01-01",
     return regimens_at_visits(Register(spark, root), _date(start), _date(end))
 
 
+def regimen_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's treatment history as successive regimens, to follow switches between drug lines."""
+    return regimen_spans(Register(spark, root).cleaned_with_repeats("art"))
+
+
 def current_regimen(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's current regimen from still-open drugs."""
     return current_regimens(Register(spark, root))
