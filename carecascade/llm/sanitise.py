@@ -10,7 +10,8 @@ of which n(e) hold entity e, n(t) term t, and n(e, t) t beside e,
 
 is the share of the entity's information that the term carries: 1 if the term
 occurs nowhere but beside the entity.  Terms with at least ``general_from`` are
-generalised, those with at least ``remove_from`` removed.  A term must stand
+generalised, those with at least ``remove_from`` removed, wherever they occur in
+the texts that hold the entity.  To count as evidence, a term must stand
 beside the entity in ``min_contexts`` different contexts, so words of a passage
 that was copied many times don't count as evidence.
 
@@ -27,7 +28,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecascade.llm.tables import read_table, sha256_hex, stored
+from carecascade.llm.tables import dealt_apart, read_table, sha256_hex, stored
 
 KINDS = ("email", "ip", "card", "phone")
 TERM_KINDS = ("general", "remove")
@@ -43,11 +44,11 @@ TERM = r"\p{L}{3,}"
 NEAR_TERMS = 5
 NEAR_CHARACTERS = 200
 
-SPAN_TYPE = ("array<struct<kind:string,start:int,end:int,value:string,"
-             "near:array<struct<term:string,start:int,end:int>>>>")
-NEAR_ARROW = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string,near:array<string>>>"
 SPAN_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                                 ("value", pa.string()), ("near", pa.list_(NEAR_ARROW))]))
+                                 ("value", pa.string()), ("near", pa.list_(pa.string()))]))
+PLACE_TYPE = "array<struct<start:int,end:int,kind:string>>"
+PLACE_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,14 +85,26 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def near_terms(text: str, start: int, end: int, spans: list[tuple[int, int, str]], term: regex.Pattern) -> list[dict]:
+def near_terms(text: str, start: int, end: int, spans: list[tuple[int, int, str]], term: regex.Pattern) -> list[str]:
     """The closest terms on both sides of a span, without those inside personal data."""
     left, right = max(0, start - NEAR_CHARACTERS), min(len(text), end + NEAR_CHARACTERS)
     # A term that the edge of the search may cut is left out.
     before = [m.span() for m in term.finditer(text, left, start) if m.start() > left or left == 0][-NEAR_TERMS:]
     after = [m.span() for m in term.finditer(text, end, right) if m.end() < right or right == len(text)][:NEAR_TERMS]
-    return [{"term": text[a:b], "start": a, "end": b} for a, b in before + after
-            if not any(a < e and s < b for s, e, _ in spans)]
+    return [text[a:b] for a, b in before + after if not any(a < e and s < b for s, e, _ in spans)]
+
+
+def term_places(text: str, spans: list[tuple[int, int]], actions: dict[str, str],
+                term: regex.Pattern) -> Iterator[tuple[int, int, str]]:
+    """(start, end, action) wherever a term with an action occurs outside the personal data, whose spans are sorted."""
+    following, reached = 0, 0
+    for m in term.finditer(text):
+        while following < len(spans) and spans[following][0] < m.end():
+            reached = max(reached, spans[following][1])
+            following += 1
+        action = actions.get(m[0].lower())
+        if action and reached <= m.start():
+            yield *m.span(), action
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -111,20 +124,25 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("found", find(F.col(text)))
 
 
+def term_hashes(text: str = "text") -> Column:
+    """Hashes of a text's distinct terms, whatever their case."""
+    terms = F.regexp_extract_all(F.col(text), F.lit(f"({TERM})"))
+    return F.array_distinct(F.transform(terms, lambda t: F.xxhash64(F.lower(t))))
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(term_hash, documents): how many texts of the whole corpus hold each term, whatever its case."""
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})"))
-    return (docs.select(F.explode(F.array_distinct(F.transform(terms, lambda t: F.xxhash64(t)))).alias("term_hash"))
+    """(term_hash, documents): how many texts of the whole corpus hold each term."""
+    return (docs.select(F.explode(term_hashes()).alias("term_hash"))
             .groupBy("term_hash").agg(F.count(F.lit(1)).alias("documents")))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, general_from: float, remove_from: float,
                     min_contexts: int) -> DataFrame:
-    """(entity, term_hash, action) for terms that reveal an entity; ``found`` has row, entity and its near terms."""
+    """(entity, term_hash, term, action) for terms that reveal an entity; ``found`` has row, entity and near terms."""
     total = docs.count()
-    beside = found.select("row", "entity", F.xxhash64("near.term").alias("context"), F.explode("near.term").alias("term"))
-    pairs = (beside.groupBy("entity", F.xxhash64(F.lower("term")).alias("term_hash"))
-             .agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
+    beside = found.select("row", "entity", F.xxhash64("near").alias("context"), F.explode("near").alias("term"))
+    pairs = (beside.withColumn("term", F.lower("term")).groupBy("entity", F.xxhash64("term").alias("term_hash"))
+             .agg(F.min("term").alias("term"), F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
              .filter(F.col("contexts") >= min_contexts))
     entities = found.groupBy(F.col("entity").alias("_entity")).agg(F.count_distinct("row").alias("entity_documents"))
     counts = term_counts(docs).withColumnRenamed("term_hash", "_term_hash")
@@ -135,34 +153,55 @@ def revealing_terms(docs: DataFrame, found: DataFrame, general_from: float, remo
             # An entity that every document holds has no information to give away.
             .withColumn("disclosure", F.try_divide(carried, information))
             .filter(F.col("disclosure") >= general_from)
-            .select("entity", "term_hash", F.when(F.col("disclosure") >= remove_from, "remove")
+            .select("entity", "term_hash", "term", F.when(F.col("disclosure") >= remove_from, "remove")
                     .otherwise("general").alias("action")))
 
 
+def hidden_terms(holders: DataFrame, each: DataFrame, actions: DataFrame) -> DataFrame:
+    """(row, hidden): the terms with an action anywhere in a text that holds their entity."""
+    # Terms meet their actions first: a revealing term has few entities, but a frequent entity can have many terms.
+    known = dealt_apart(actions.withColumnsRenamed({"entity": "_entity", "term_hash": "_term_hash"}), "_term_hash")
+    held = holders.select(F.col("_row").alias("_held"), F.explode(term_hashes()).alias("term_hash"))
+    return (held.join(known, F.col("term_hash") == F.col("_term_hash"))
+            .join(each.select("row", "entity").distinct(),
+                  (F.col("_held") == F.col("row")) & (F.col("_entity") == F.col("entity")), "left_semi")
+            .groupBy(F.col("_held").alias("row"), "term").agg(F.max("action").alias("action"))
+            .groupBy("row").agg(F.collect_list(F.struct("term", "action")).alias("hidden")))
+
+
 def sanitising_spans(docs: DataFrame, general_from: float = 0.8, remove_from: float = 0.95,
                      min_contexts: int = 3) -> DataFrame:
     """``docs`` without text, with spans: (start, end, kind) of personal data and of revealing terms, in order."""
+    @F.arrow_udf(PLACE_TYPE)
+    def places(texts: pa.Array, found: pa.Array, hidden: pa.Array) -> pa.Array:
+        term, rows = regex.compile(TERM), []
+        for text, own, terms in zip(texts, found, hidden):
+            spans = [(f["start"], f["end"]) for f in own.as_py()]
+            actions = {h["term"]: h["action"] for h in terms.as_py() or []}
+            rows.append([{"start": a, "end": b, "kind": k}
+                         for a, b, k in (term_places(text.as_py(), spans, actions, term) if actions else [])])
+        return pa.array(rows, PLACE_ARROW)
+
     kept = [c for c in docs.columns if c not in ("text", "spans")]
+    # Only texts with personal data are needed again.
     found = stored(find_personal_data(docs).select(
-        F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"), "found"))
-    each = (found.select(F.col("_row").alias("row"), F.explode("found").alias("f"))
+        F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"), "found",
+        F.when(F.size("found") > 0, F.col("text")).alias("text")))
+    holders = found.filter(F.size("found") > 0)
+    each = (holders.select(F.col("_row").alias("row"), F.explode("found").alias("f"))
             .select("row", F.xxhash64("f.kind", "f.value").alias("entity"), "f.near"))
-    actions = revealing_terms(docs, each, general_from, remove_from, min_contexts).select(
-        F.col("entity").alias("_entity"), F.col("term_hash").alias("_term_hash"), "action")
-    terms = (each.select("row", "entity", F.explode("near").alias("t"))
-             .withColumn("term_hash", F.xxhash64(F.lower("t.term")))
-             .join(actions, (F.col("entity") == F.col("_entity")) & (F.col("term_hash") == F.col("_term_hash")))
-             .groupBy("row", "t.start", "t.end").agg(F.max("action").alias("kind"))
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms")))
+    actions = revealing_terms(docs, each, general_from, remove_from, min_contexts)
+    hidden = hidden_terms(holders, each, actions)
     personal = F.transform("found", lambda f: F.struct(f["start"], f["end"], f["kind"]))
     order = F.array(*map(F.lit, KINDS + TERM_KINDS))
     # Sorted by start, then by the order of the kinds.
     ordered = F.transform(F.array_sort(F.transform(
-        F.concat(personal, F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,kind:string>>"))),
+        F.concat(personal, "terms"),
         lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("place"),
                            s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return (found.join(terms, F.col("_row") == F.col("row"), "left")
+    return (found.join(hidden, F.col("_row") == F.col("row"), "left")
+            .withColumn("terms", places("text", F.col("found"), "hidden"))
             .select("_kept.*", ordered.alias("spans")))
 
 

@@ -68,6 +68,17 @@ def test_only_terms_that_stand_for_an_entity_are_hidden(spark):
     assert (clean[100], clean[101], clean[102], clean[50]) == (None, "", "[email]", texts[50])
 
 
+def test_revealing_terms_are_hidden_in_the_whole_text(spark):
+    """Made-up letters that name the owner of an address again, far from it; others have the name or address alone."""
+    words = [f"{a}{b}{c}{d}" for a in "klmnp" for b in "aeiou" for c in "rstvw" for d in "aeiou"]
+    far = {i: " ".join(words[60 * n:60 * n + 60]) for n, i in enumerate([*range(6), 200])}
+    rows = [(r.doc_id, f"{r.text} {far[r.doc_id]} so BROWNLOW left" if r.doc_id < 6 else r.text) for r in corpus(spark).collect() if r.text]
+    rows += [(200, f"Brownlow wrote this {far[200]} jo@mail.example.com"), (201, "Brownlow wrote this")]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, text in clean.items() if "brownlow" in text.lower()] == [201]
+    assert all(text in clean[i] for i, text in far.items())
+
+
 def test_result_has_every_row(spark, tmp_path):
     corpus(spark).drop("spans").write.parquet(f"{tmp_path}/documents.parquet")
     rows = sanitise.personal_data(spark, str(tmp_path)).collect()
