@@ -12,8 +12,11 @@ is the share of the entity's information that the term carries: 1 if the term
 occurs nowhere but beside the entity.  Terms with at least ``general_from`` are
 generalised, those with at least ``remove_from`` removed, wherever they occur in
 the texts that hold the entity.  To count as evidence, a term must stand
-beside the entity in ``min_contexts`` different contexts, so words of a passage
-that was copied many times don't count as evidence.
+beside the entity in ``min_documents`` documents, of which near-duplicates count
+as one.  So a name in a fixed signature is found from the letters that carry it,
+but words of a passage that was copied many times are not evidence.  An entity
+in fewer documents than that is hidden itself, but no term with it: any rare
+word beside it would look as revealing as a name.
 
 A null text counts as empty.  Repeated rows keep a result each.
 """
@@ -28,6 +31,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carecascade.llm.simhash import near_duplicates
 from carecascade.llm.tables import dealt_apart, read_table, sha256_hex, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -137,13 +141,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, general_from: float, remove_from: float,
-                    min_contexts: int) -> DataFrame:
-    """(entity, term_hash, term, action) for terms that reveal an entity; ``found`` has row, entity and near terms."""
+                    min_documents: int) -> DataFrame:
+    """(entity, term_hash, term, action) for terms that reveal an entity.
+
+    ``found`` has row, group (the same for near-duplicate texts), entity and near terms.
+    """
     total = docs.count()
-    beside = found.select("row", "entity", F.xxhash64("near").alias("context"), F.explode("near").alias("term"))
+    beside = found.select("row", "group", "entity", F.explode("near").alias("term"))
     pairs = (beside.withColumn("term", F.lower("term")).groupBy("entity", F.xxhash64("term").alias("term_hash"))
-             .agg(F.min("term").alias("term"), F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
-             .filter(F.col("contexts") >= min_contexts))
+             .agg(F.min("term").alias("term"), F.count_distinct("row").alias("both"), F.count_distinct("group").alias("groups"))
+             .filter(F.col("groups") >= min_documents))
     entities = found.groupBy(F.col("entity").alias("_entity")).agg(F.count_distinct("row").alias("entity_documents"))
     counts = term_counts(docs).withColumnRenamed("term_hash", "_term_hash")
     information = F.log2(total / F.col("entity_documents"))
@@ -170,7 +177,7 @@ def hidden_terms(holders: DataFrame, each: DataFrame, actions: DataFrame) -> Dat
 
 
 def sanitising_spans(docs: DataFrame, general_from: float = 0.8, remove_from: float = 0.95,
-                     min_contexts: int = 3) -> DataFrame:
+                     min_documents: int = 3) -> DataFrame:
     """``docs`` without text, with spans: (start, end, kind) of personal data and of revealing terms, in order."""
     @F.arrow_udf(PLACE_TYPE)
     def places(texts: pa.Array, found: pa.Array, hidden: pa.Array) -> pa.Array:
@@ -190,7 +197,10 @@ def sanitising_spans(docs: DataFrame, general_from: float = 0.8, remove_from: fl
     holders = found.filter(F.size("found") > 0)
     each = (holders.select(F.col("_row").alias("row"), F.explode("found").alias("f"))
             .select("row", F.xxhash64("f.kind", "f.value").alias("entity"), "f.near"))
-    actions = revealing_terms(docs, each, general_from, remove_from, min_contexts)
+    groups = near_duplicates(holders.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    grouped = each.join(groups, F.col("row") == F.col("_row")).drop("_row")
+    actions = revealing_terms(docs, grouped, general_from, remove_from, min_documents)
     hidden = hidden_terms(holders, each, actions)
     personal = F.transform("found", lambda f: F.struct(f["start"], f["end"], f["kind"]))
     order = F.array(*map(F.lit, KINDS + TERM_KINDS))

@@ -79,6 +79,20 @@ def test_revealing_terms_are_hidden_in_the_whole_text(spark):
     assert all(text in clean[i] for i, text in far.items())
 
 
+def test_evidence_is_counted_in_documents_without_their_copies(spark):
+    """Made-up letters with one signature, near-copies of a long letter, and an address that occurs twice."""
+    words = [f"{a}{b}{c}{d}" for a in "klmnp" for b in "aeiou" for c in "rstvw" for d in "aeiou"]
+    rows = [(i, " ".join(words[20 * i:20 * i + 20]) + " regards Quillfeather head of sales jo@mail.example.com") for i in range(6)]
+    copied = " ".join(words[200:500]) + " ask Copied at al@mail.example.com"
+    rows += [(10 + i, f"{copied} {words[i]}") for i in range(6)]
+    rows += [(20 + i, " ".join(words[140 + 20 * i:160 + 20 * i]) + " ask Twice at ed@mail.example.com") for i in range(2)]
+    rows += [(30 + i, f"regards head of sales ask at {words[i]}") for i in range(90)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Quillfeather" in text for text in clean.values())
+    assert all(clean[i] == text.replace("al@mail.example.com", "[email]").replace("ed@mail.example.com", "[email]")
+               for i, text in rows if i >= 10)
+
+
 def test_result_has_every_row(spark, tmp_path):
     corpus(spark).drop("spans").write.parquet(f"{tmp_path}/documents.parquet")
     rows = sanitise.personal_data(spark, str(tmp_path)).collect()
