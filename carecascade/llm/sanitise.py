@@ -44,8 +44,10 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-TERM = r"\p{L}{3,}"
+TERM = r"\p{L}+"
+# Terms on either side that count as beside a value; those under LONG_TERM letters come on top, so they don't shorten the reach.
 NEAR_TERMS = 5
+LONG_TERM = 3
 NEAR_CHARACTERS = 200
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string,near:array<string>>>"
@@ -89,13 +91,19 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def closest(terms: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The first of ``terms`` (start, end) up to the last long one that counts as near."""
+    long = [i for i, (a, b) in enumerate(terms) if b - a >= LONG_TERM]
+    return terms[:long[NEAR_TERMS - 1] + 1] if len(long) >= NEAR_TERMS else terms
+
+
 def near_terms(text: str, start: int, end: int, spans: list[tuple[int, int, str]], term: regex.Pattern) -> list[str]:
     """The closest terms on both sides of a span, without those inside personal data."""
     left, right = max(0, start - NEAR_CHARACTERS), min(len(text), end + NEAR_CHARACTERS)
     # A term that the edge of the search may cut is left out.
-    before = [m.span() for m in term.finditer(text, left, start) if m.start() > left or left == 0][-NEAR_TERMS:]
-    after = [m.span() for m in term.finditer(text, end, right) if m.end() < right or right == len(text)][:NEAR_TERMS]
-    return [text[a:b] for a, b in before + after if not any(a < e and s < b for s, e, _ in spans)]
+    before = [m.span() for m in term.finditer(text, left, start) if m.start() > left or left == 0]
+    after = [m.span() for m in term.finditer(text, end, right) if m.end() < right or right == len(text)]
+    return [text[a:b] for a, b in closest(before[::-1]) + closest(after) if not any(a < e and s < b for s, e, _ in spans)]
 
 
 def term_places(text: str, spans: list[tuple[int, int]], actions: dict[str, str],

@@ -93,6 +93,17 @@ def test_evidence_is_counted_in_documents_without_their_copies(spark):
                for i, text in rows if i >= 10)
 
 
+def test_short_names_are_hidden(spark):
+    """Made-up letters by people with names of two letters."""
+    words = [f"{a}{b}{c}{d}" for a in "klmnp" for b in "aeiou" for c in "rstvw" for d in "aeiou"]
+    rows = [(i, " ".join(words[20 * i:20 * i + 20]) + (" it is Ng of jo@mail.example.com" if i % 2 else " it is 王伟, al@mail.example.com"))
+            for i in range(12)]
+    rows += [(30 + i, f"it is of {words[i]}") for i in range(90)]
+    clean = [r.text for r in sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert not any("Ng" in text or "王伟" in text for text in clean)
+    assert sum("it is" in text for text in clean) == len(rows)
+
+
 def test_result_has_every_row(spark, tmp_path):
     corpus(spark).drop("spans").write.parquet(f"{tmp_path}/documents.parquet")
     rows = sanitise.personal_data(spark, str(tmp_path)).collect()
