@@ -18,9 +18,14 @@ from carecascade.session import output_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language; a missing language label is filled in."""
+    """Label every document with the language its text is in, whatever label it came with.
+
+    The network learns from the labels of all documents, so single wrong ones are
+    put right.  Documents without text or without any letter are dropped, and all
+    are if none has a label to learn from.
+    """
     found = language.identify(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,6 +23,17 @@ def test_stages_keep_clean_documents(spark, data_dir, tmp_path):
     assert docs.filter("n_tokens > 0").count() == docs.count() > 0
 
 
+def test_wrong_language_labels_are_put_right(spark, data_dir):
+    """Every twentieth label is deliberately made wrong for the test."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("length(text) > 200")
+    right = {r.doc_id: r.lang for r in docs.collect()}
+    wrong = docs.withColumn("lang", F.when(F.col("doc_id") % 20 == 0, F.when(F.col("lang") == "en", "fr").otherwise("en"))
+                            .otherwise(F.col("lang")))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, wrong, "").collect()}
+    changed = [i for i in right if i % 20 == 0]
+    assert len(changed) > 20 and sum(got[i] == right[i] for i in changed) >= 0.9 * len(changed)
+
+
 def test_no_documents(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
