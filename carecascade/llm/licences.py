@@ -74,19 +74,12 @@ def band_keys(windows: DataFrame) -> DataFrame:
     shingles = [shingle_at("words", start) if i == 0 else
                 F.when(F.col("count") > i, shingle_at("words", start + i)) for i in range(WINDOW_SHINGLES)]
     hashed = windows.select("*", *[s.alias(f"_s{i}") for i, s in enumerate(shingles)])
-    # Flipping fixed random bits reorders the hashes; the flipped value also tells the functions apart.
-    flips = [hash_constant(k) for k in range(BANDS)]
-    keys = F.array(*[F.least(*[F.col(f"_s{i}").bitwiseXOR(F.lit(c)) for i in range(WINDOW_SHINGLES)]) for c in flips])
+    # Hashed anew for every function, so that their orders are independent; a missing shingle stays null.
+    keys = F.array(*[F.least(*[F.when(F.col(f"_s{i}").isNotNull(), F.xxhash64(f"_s{i}", F.lit(k)))
+                               for i in range(WINDOW_SHINGLES)]) for k in range(BANDS)])
     return hashed.select(*windows.columns, F.explode(keys).alias("key"))
 
 
-def hash_constant(k: int) -> int:
-    """The k-th of a fixed series of well-spread 64-bit numbers."""
-    mixed = (k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % (1 << 64)
-    return (mixed ^ mixed >> 27) - (1 << 63)
-
-
 def with_windows(df: DataFrame, step: int) -> DataFrame:
     """A row for each window of ``words``; the last windows may hold fewer shingles."""
     shingles = F.size("words") - (SHINGLE - 1)
@@ -119,12 +112,14 @@ def find_licences(docs: DataFrame, templates: DataFrame) -> DataFrame:
     # The passage would start where the template does; a fifth of its length is left for changes.
     slack = F.floor(F.col("length") / 5).cast("int") + 1
     begin = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
-    end = F.least(F.col("start") - F.col("offset") + F.col("length") + slack, F.size("words")) - SHINGLE
+    # The shared shingle may be the last of the text's window, and the passage begin that much later.
+    later = F.greatest(slack, F.lit(WINDOW_SHINGLES - 1))
+    end = F.least(F.col("start") - F.col("offset") + F.col("length") + later, F.size("words")) - SHINGLE
     around = F.transform(F.sequence(F.col("begin"), F.col("end")), lambda i: shingle_at("words", i))
     places = (hits.withColumn("begin", begin.cast("int")).withColumn("end", end.cast("int"))
               .filter(F.col("end") >= F.col("begin"))
-              .select("doc_id", "template", "begin", around.alias("around"))
-              .groupBy("doc_id", "template", "begin").agg(F.first("around").alias("around")))
+              .select("doc_id", "template", "begin", "end", around.alias("around"))
+              .groupBy("doc_id", "template", "begin", "end").agg(F.first("around").alias("around")))
     shared = F.size(F.array_intersect("around", "shingles")) / F.size("shingles")
     return (places.join(known.select("template", "licence", "shingles"), "template")
             .withColumn("containment", shared).filter(F.col("containment") >= LEAST_CONTAINED)

@@ -45,3 +45,13 @@ def test_finds_whole_and_changed_notices(spark, monkeypatch, most_broadcast):
     assert {(r.doc_id, r.licence) for r in got} == want | {(1004, "MIT")}
     assert len(got) == len(want) + 1
     assert licences.find_licences(docs.limit(0), licences.known_templates(spark)).count() == 0
+
+
+def test_notices_of_one_shingle_are_hardly_missed(spark):
+    """Made-up texts that differ in the words around a short notice."""
+    draw = np.random.default_rng(7)
+    rows = [(i, " ".join([*(f"w{n}" for n in draw.integers(0, 9999, 1 + i % 9)), "Released under the MIT License",
+                          *(f"w{n}" for n in draw.integers(0, 9999, 8))])) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    templates = spark.createDataFrame([("MIT", "Released under the MIT License")], "licence string, text string")
+    assert licences.find_licences(docs, templates).count() >= len(rows) - 3
