@@ -11,7 +11,9 @@ two windows with probability 1/3 per function, so 24 functions miss it once in
 17,000 times.
 
 A candidate counts if the text around it holds at least 80% of the template's
-distinct shingles.
+distinct shingles, unless another template has a higher share of its own there
+(or an equal share of more shingles): notices of two versions differ in a word
+or two, and only the version that is stated is returned.
 
 A null text has no words.  Templates of fewer than five words have no shingle
 and are never found.  Repeated rows are one document, told by its doc_id.
@@ -19,7 +21,7 @@ and are never found.  Repeated rows are one document, told by its doc_id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecascade.llm.tables import read_table
@@ -49,13 +51,59 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("EPL-1.0", "are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
 ]
 
+# Names that follow "Licensed under the" or "Released under the".
+NAMES = [
+    ("Apache-2.0", "Apache License 2.0"), ("BSD", "BSD License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"), ("Zlib", "zlib License"),
+    ("BSL-1.0", "Boost Software License 1.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+]
+TEMPLATES += [(licence, f"{verb} under the {name}") for licence, name in NAMES for verb in ("Licensed", "Released")]
+
+# The GNU licences with their versions; a notice without a version gets the name alone.
+GNU = [("GPL", "General", "program", ("1", "2", "3")), ("LGPL", "Lesser General", "library", ("2.1", "3")),
+       ("LGPL", "Library General", "library", ("2",)), ("AGPL", "Affero General", "program", ("3",))]
+for short, kind, work, versions in GNU:
+    name = f"GNU {kind} Public License"
+    grants = [f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+              for subject in dict.fromkeys((work, "program"))]
+    TEMPLATES += [(short, f"{grant} as published by the Free Software Foundation") for grant in grants]
+    TEMPLATES += [(short, f"{verb} under the {name}") for verb in ("Licensed", "Released")]
+    for version in versions:
+        licence = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        written = dict.fromkeys((f"version {version}", f"v{version}", licence.replace(f"{short}-", "version "),
+                                 licence.replace(f"{short}-", "v")))
+        TEMPLATES += [(licence, f"{verb} under the {name} {v}") for verb in ("Licensed", "Released") for v in written]
+        TEMPLATES += [(licence, f"{grant} as published by the Free Software Foundation, {which} {version} of the License")
+                      for grant in grants for which in ("version", "either version")]
+        TEMPLATES += [(licence, f"{grant} version {version} as published by the Free Software Foundation") for grant in grants]
+
+# The Creative Commons licences: abbreviation and name of the terms, then the versions with their editions.
+CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+for version, edition in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+    for short, terms in CREATIVE_COMMONS:
+        terms = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+        TEMPLATES += [(f"CC-{short}-{version}", text) for text in (
+            f"This work is licensed under a Creative Commons {terms} {version} {edition} License",
+            f"Creative Commons {terms} {version}", f"Licensed under CC {short} {version}")]
+
 
 def words_of(text: str | Column) -> Column:
     """Lower-case runs of letters and digits; what stands between them parts words."""
@@ -120,11 +168,19 @@ def find_licences(docs: DataFrame, templates: DataFrame) -> DataFrame:
               .filter(F.col("end") >= F.col("begin"))
               .select("doc_id", "template", "begin", "end", around.alias("around"))
               .groupBy("doc_id", "template", "begin", "end").agg(F.first("around").alias("around")))
-    shared = F.size(F.array_intersect("around", "shingles")) / F.size("shingles")
-    return (places.join(known.select("template", "licence", "shingles"), "template")
-            .withColumn("containment", shared).filter(F.col("containment") >= LEAST_CONTAINED)
-            .groupBy("doc_id", "licence")
-            .agg(F.max(F.struct("containment", (-F.col("begin")).alias("back"))).alias("best"))
+    shared = F.size(F.array_intersect("around", "shingles"))
+    matches = (places.join(known.select("template", "licence", "shingles"), "template")
+               .withColumn("match", F.struct((shared / F.size("shingles")).alias("containment"), shared.alias("shared")))
+               .filter(F.col("match.containment") >= LEAST_CONTAINED))
+    # Matches compete where they count the same shingle of the text.
+    own = known.select(F.col("template").alias("_template"), F.explode("shingles").alias("_shingle"))
+    counted = (matches.select("doc_id", "template", "licence", "begin", "end", "match", F.posexplode("around").alias("at", "shingle"))
+               .join(own, (F.col("template") == F.col("_template")) & (F.col("shingle") == F.col("_shingle"))))
+    best_there = F.max("match").over(Window.partitionBy("doc_id", F.col("begin") + F.col("at")))
+    return (counted.withColumn("beaten", F.col("match") < best_there)
+            .groupBy("doc_id", "template", "licence", "begin", "end", "match").agg(F.max("beaten").alias("beaten"))
+            .filter(~F.col("beaten")).groupBy("doc_id", "licence")
+            .agg(F.max(F.struct("match.containment", (-F.col("begin")).alias("back"))).alias("best"))
             .select("doc_id", "licence", "best.containment", (-F.col("best.back")).alias("start_word")))
 
 
