@@ -2,12 +2,14 @@ r"""Embedding whitening by an incremental eigendecomposition.
 
 Components become whole numbers, ``floor(1024 * c) + 100000``, so sums are exact.
 Every partition keeps the eigenvectors and eigenvalues of the scatter of the rows it has
-seen.  A further row, less their mean, is a rank-one update of them: the new
+seen.  A further row, less the mean, is a rank-one update of them: the new
 eigenvalues are the roots of the secular equation, and directions that the row
 doesn't touch or that share an eigenvalue are deflated, that is left out of it.
-Two partitions' spectra are combined the same way, one eigenpair of the second
-at a time and then the difference of their means; a tree of such steps leaves a
-single spectrum, whose size depends on the length of the vectors alone.
+A batch with more rows than components is first turned (by a QR decomposition) into
+as many rows as there are components, with equal scatter, so the updates per batch
+don't grow with it.  Two partitions' spectra are combined the same way, one eigenpair
+of the second at a time and then the difference of their means; a tree of such steps
+leaves a single spectrum, whose size depends on the length of the vectors alone.
 
 Rounding errors of the many updates are then taken out by one Rayleigh-Ritz step:
 a second pass adds up the exactly centred covariance in the basis found, which is
@@ -111,7 +113,7 @@ class Spectrum:
                 self.vectors[:, start:end] -= 2 * np.outer(self.vectors[:, start:end] @ mirror, mirror)
                 z[start:end] = [*[0.0] * (end - start - 1), -np.copysign(size, z[end - 1])]
             start = end
-        active = np.flatnonzero(z * z > tiny * EPSILON)
+        active = np.flatnonzero(np.abs(z) * np.linalg.norm(z) > tiny)
         if not len(active):
             return
         d, z = d[active], z[active]
@@ -128,25 +130,26 @@ class Spectrum:
         order = np.argsort(self.values, kind="stable")
         self.values, self.vectors = self.values[order], self.vectors[:, order]
 
-    def add_row(self, row: np.ndarray) -> None:
-        """One more row: its distance from the mean so far is a rank-one update."""
-        distance = row - self.mean
+    def add(self, count: int, mean: np.ndarray, directions: np.ndarray) -> None:
+        """More rows, given by their count, mean and any directions whose outer products add up to their scatter."""
+        for direction in directions:
+            if direction.any():
+                self.update(1.0, direction)
+        total, distance = self.count + count, mean - self.mean
         if self.count and distance.any():
-            self.update(self.count / (self.count + 1), distance)
-        self.count += 1
-        self.mean = self.mean + distance / self.count
-
-    def add(self, other: Spectrum) -> None:
-        """All rows of another spectrum: each of its eigenpairs, then the distance between the means."""
-        for value, vector in zip(other.values, other.vectors.T):
-            if value > 0:
-                self.update(value, vector)
-        total, distance = self.count + other.count, other.mean - self.mean
-        if self.count and distance.any():
-            self.update(self.count * other.count / total, distance)
-        self.mean = self.mean + distance * (other.count / total)
+            self.update(self.count * count / total, distance)
+        self.mean = self.mean + distance * (count / total)
         self.count = total
 
+    def add_rows(self, rows: np.ndarray) -> None:
+        """More rows; many of them are turned into as many centred ones as they have components, with equal scatter."""
+        mean = rows.mean(0)
+        self.add(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+
+    def add_spectrum(self, other: Spectrum) -> None:
+        """All rows of another spectrum, one of its eigenpairs at a time."""
+        self.add(other.count, other.mean, (other.vectors * np.sqrt(np.maximum(other.values, 0))).T)
+
 
 # ---------------------------------------------------------------- partial results
 
@@ -200,8 +203,7 @@ def spectrum_of(rows: DataFrame) -> tuple[Spectrum, list[int]] | None:
                 matrix = entries(batch)
                 found = found or Spectrum.empty(matrix.shape[1])
                 sums = sums + matrix.sum(0)
-                for row in matrix.astype(float):
-                    found.add_row(row)
+                found.add_rows(matrix.astype(float))
         if found:
             yield pa.RecordBatch.from_pydict({
                 "n": [found.count], "sums": [sums], "mean": [found.mean], "values": [found.values],
@@ -214,7 +216,7 @@ def spectrum_of(rows: DataFrame) -> tuple[Spectrum, list[int]] | None:
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         spectra = [read(row) for _, row in group.sort_values("n", ascending=False).iterrows()]
         for other in spectra[1:]:
-            spectra[0].add(other)
+            spectra[0].add_spectrum(other)
         whole = spectra[0]
         return pd.DataFrame({"n": [whole.count], "sums": [np.sum(group.sums.to_list(), axis=0)], "mean": [whole.mean],
                              "values": [whole.values], "vectors": [whole.vectors.ravel()], "part": [group.part.iloc[0]]})

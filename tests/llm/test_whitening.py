@@ -14,17 +14,21 @@ def whole_numbers(vectors: list[list[float]]) -> np.ndarray:
     return np.floor(SCALE * np.array(vectors)) + OFFSET
 
 
+@pytest.mark.filterwarnings("error")
 def test_rank_one_updates_equal_the_scatter_of_all_rows():
     rng = np.random.default_rng(5)
     rows = rng.normal(size=(60, 7)) * [9, 5, 5, 1, 1, 0, 3]
     rows[10:30] = rows[3]
     rows[:, 6] = rows[:, 0] - rows[:, 3]
     parts = [Spectrum.empty(7) for _ in range(3)]
-    for i, row in enumerate(rows):
-        parts[min(i // 9, 2)].add_row(row)
+    for row in rows[:9]:
+        parts[0].add_rows(row[None])
+    parts[1].add_rows(rows[9:14])
+    parts[2].add_rows(rows[14:40])
+    parts[2].add_rows(rows[40:])
     whole = parts[2]
-    whole.add(parts[0])
-    whole.add(parts[1])
+    whole.add_spectrum(parts[0])
+    whole.add_spectrum(parts[1])
     scatter = np.cov(rows.T, bias=True) * len(rows)
     assert np.allclose(whole.vectors * whole.values @ whole.vectors.T, scatter, atol=1e-9)
     assert np.allclose(whole.vectors.T @ whole.vectors, np.eye(7), atol=1e-12)
