@@ -111,29 +111,49 @@ def words_of(text: str | Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def shingle_at(words: str, place: Column) -> Column:
-    """Hash of the shingle that starts at a place of an array of words."""
-    return F.xxhash64(*[F.get(words, place + i) for i in range(SHINGLE)])
+def shingles_of(text: str | Column) -> Column:
+    """The hashes of all shingles of a text in order; none if it has too few words."""
+    def hashed(words: Column) -> Column:
+        shingle = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE),
+                              lambda i: F.xxhash64(*[F.get(words, i + word) for word in range(SHINGLE)]))
+        return F.when(F.size(words) >= SHINGLE, shingle).otherwise(F.array().cast("array<long>"))
 
+    # The words are bound to a lambda's variable, so that they are split once and not for every shingle.
+    return F.get(F.transform(F.array(words_of(text)), hashed), F.lit(0))
 
-def band_keys(windows: DataFrame) -> DataFrame:
-    """``windows`` (words, start, count: shingles in it) with a row for the smallest shingle under each function."""
-    start = F.col("start")
-    shingles = [shingle_at("words", start) if i == 0 else
-                F.when(F.col("count") > i, shingle_at("words", start + i)) for i in range(WINDOW_SHINGLES)]
-    hashed = windows.select("*", *[s.alias(f"_s{i}") for i, s in enumerate(shingles)])
-    # Hashed anew for every function, so that their orders are independent; a missing shingle stays null.
-    keys = F.array(*[F.least(*[F.when(F.col(f"_s{i}").isNotNull(), F.xxhash64(f"_s{i}", F.lit(k)))
-                               for i in range(WINDOW_SHINGLES)]) for k in range(BANDS)])
-    return hashed.select(*windows.columns, F.explode(keys).alias("key"))
+
+def places_of(shingles: str, step: int) -> Column:
+    """A row for every ``step``-th place of an array; null for an empty one."""
+    size = F.size(shingles)
+    return F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(step))))
 
 
 def with_windows(df: DataFrame, step: int) -> DataFrame:
-    """A row for each window of ``words``; the last windows may hold fewer shingles."""
-    shingles = F.size("words") - (SHINGLE - 1)
-    return (df.filter(shingles > 0)
-            .withColumn("start", F.explode(F.sequence(F.lit(0), shingles - 1, F.lit(step))))
-            .withColumn("count", F.least(shingles - F.col("start"), F.lit(WINDOW_SHINGLES))))
+    """A row for the ``start`` of each window of ``shingles``; the last windows may hold fewer."""
+    return df.withColumn("start", places_of("shingles", step)).filter(F.col("start").isNotNull())
+
+
+def windows_holding(df: DataFrame, few: DataFrame) -> DataFrame:
+    """The windows of texts that hold one of a few shingles (_shingle); no other one can share a band with them.
+
+    A window that holds several comes as often.
+    """
+    at = F.col("at")
+    last = at - at % STEP
+    first = F.greatest(last - (WINDOW_SHINGLES - STEP), F.lit(0))
+    return (df.withColumn("at", places_of("shingles", 1))
+            .withColumn("_shingle", F.get("shingles", at)).join(F.broadcast(few), "_shingle", "left_semi").drop("_shingle")
+            .withColumn("start", F.explode(F.sequence(first, last, F.lit(STEP)))).drop("at"))
+
+
+def band_keys(windows: DataFrame) -> DataFrame:
+    """``windows`` with a row for the smallest shingle under each function."""
+    # Hashed anew for every function, so that their orders are independent; least() passes over missing shingles.
+    # A row per function first keeps the generated code short enough to be compiled to machine code.
+    held = [F.get("shingles", F.col("start") + i) for i in range(WINDOW_SHINGLES)]
+    key = F.least(*[F.when(s.isNotNull(), F.xxhash64(s, F.col("_function"))) for s in held])
+    return (windows.withColumn("_function", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+            .withColumn("key", key).drop("_function"))
 
 
 def find_licences(docs: DataFrame, templates: DataFrame) -> DataFrame:
@@ -142,32 +162,30 @@ def find_licences(docs: DataFrame, templates: DataFrame) -> DataFrame:
     ``templates`` has licence and text; of several places or templates of a
     licence, the best match counts, then the first.
     """
-    known = templates.select(F.xxhash64("licence", "text").alias("template"), "licence", words_of("text").alias("words"))
-    distinct = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE),
-                                            lambda i: shingle_at("words", i)))
-    known = known.filter(F.size("words") >= SHINGLE).withColumn("shingles", distinct)
-    windows = with_windows(known.select("template", "words"), 1)
+    known = templates.select(F.xxhash64("licence", "text").alias("template"), "licence", shingles_of("text").alias("shingles"))
+    windows = with_windows(known.select("template", "shingles"), 1)
     bands = (band_keys(windows).select("key", F.col("template"), F.col("start").alias("offset"),
-                                       F.size("words").alias("length")).distinct())
-    texts = docs.select("doc_id", words_of("text").alias("words"))
-    keyed = band_keys(with_windows(texts, STEP))
+                                       F.size("shingles").alias("length")).distinct())
+    known = known.filter(F.size("shingles") > 0).withColumn("shingles", F.array_distinct("shingles"))
+    texts = docs.select("doc_id", shingles_of("text").alias("shingles"))
     if windows.count() <= MOST_BROADCAST_WINDOWS:
-        hits = keyed.join(F.broadcast(bands), "key")
+        few = known.select(F.explode("shingles").alias("_shingle")).distinct()
+        hits = band_keys(windows_holding(texts, few)).join(F.broadcast(bands), "key")
     else:
-        # Only places are shuffled to meet the templates; each text's words come back once for its candidates.
+        # Only places are shuffled to meet the templates; each text's shingles come back once for its candidates.
+        keyed = band_keys(with_windows(texts, STEP))
         places = keyed.select(F.col("doc_id").alias("_doc_id"), "start", "key").join(bands, "key").drop("key").distinct()
         hits = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
-    # The passage would start where the template does; a fifth of its length is left for changes.
-    slack = F.floor(F.col("length") / 5).cast("int") + 1
+    # The passage would start where the template does; a fifth of its words is left for changes.
+    slack = F.floor((F.col("length") + SHINGLE - 1) / 5).cast("int") + 1
     begin = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
     # The shared shingle may be the last of the text's window, and the passage begin that much later.
     later = F.greatest(slack, F.lit(WINDOW_SHINGLES - 1))
-    end = F.least(F.col("start") - F.col("offset") + F.col("length") + later, F.size("words")) - SHINGLE
-    around = F.transform(F.sequence(F.col("begin"), F.col("end")), lambda i: shingle_at("words", i))
+    end = F.least(F.col("start") - F.col("offset") + F.col("length") + later, F.size("shingles")) - 1
     places = (hits.withColumn("begin", begin.cast("int")).withColumn("end", end.cast("int"))
               .filter(F.col("end") >= F.col("begin"))
-              .select("doc_id", "template", "begin", "end", around.alias("around"))
-              .groupBy("doc_id", "template", "begin", "end").agg(F.first("around").alias("around")))
+              .select("doc_id", "template", "begin", "end",
+                      F.slice("shingles", F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("around")).distinct())
     shared = F.size(F.array_intersect("around", "shingles"))
     matches = (places.join(known.select("template", "licence", "shingles"), "template")
                .withColumn("match", F.struct((shared / F.size("shingles")).alias("containment"), shared.alias("shared")))
