@@ -28,6 +28,21 @@ def strip_space(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
+def cleaned_sql(name: str, kind: str = "text") -> tuple[str, str]:
+    """SQL text that cleans the column ``name``: first trimmed, then without sentinels and typed (``text``, ``date``, ``number``).
+
+    The same rules as the functions below, for whole tables: one text per column
+    instead of a tree of column objects, which takes the session far longer to build.
+    """
+    sentinels = ", ".join(f"'{s}'" for s in MISSING_SENTINELS)
+    value = f"CASE WHEN `{name}` NOT IN ({sentinels}) THEN `{name}` END"
+    if kind == "date":
+        value = f"TRY_CAST(CASE WHEN `{name}` RLIKE r'{ISO_DATE}' THEN `{name}` END AS DATE)"
+    elif kind == "number":
+        value = f"TRY_CAST(regexp_extract(replace({value}, ',', ''), r'{FIRST_NUMBER}', 0) AS DOUBLE)"
+    return f"btrim(CAST(`{name}` AS STRING), '{WHITE_SPACE}') AS `{name}`", f"{value} AS `{name}`"
+
+
 def clean_text(col: Column, sentinels: tuple[str, ...] = MISSING_SENTINELS) -> Column:
     """Trimmed text with the missing-value sentinels turned into null."""
     trimmed = strip_space(col.cast("string"))

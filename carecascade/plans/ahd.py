@@ -30,6 +30,7 @@ from carecascade.functions.derive import cd4_band, percent, quarter_label
 from carecascade.operators.sequence import previous_appointments
 from carecascade.plans.register import Register
 from carecascade.session import output_root
+from carecascade.sources.editions import Edition
 
 VISIT_KEY = ["patient", "visit_dmy", "next_visit_dmy", "tb_status"]
 
@@ -195,16 +196,32 @@ def transfer_label() -> Column:
 
 def visit_keys(reg: Register) -> DataFrame:
     """Distinct visit keys with a patient and a visit date, still partitioned by patient and day."""
-    return reg.dated_visits.select(*VISIT_KEY).distinct()
+    return reg.dated_visits(*VISIT_KEY)
 
 
-def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = False) -> DataFrame:
+def cohort_candidates(keys: DataFrame, rules: CascadeRules) -> DataFrame:
+    """The visit keys that a cohort can choose: each patient-day's last one, and its last late one.
+
+    Cohorts take a patient's latest visit that meets their conditions, and all of
+    these but lateness hold for whole days.  So a patient joins its attributes and
+    goes into the per-patient aggregate with two rows a day at most, however many
+    visits it has; the keys are already grouped by day, so this moves no rows.
+    """
+    late = F.coalesce(F.col("miss_app_days") > rules.late_days, F.lit(False)).alias("_late")
+    last = F.max(F.struct("next_visit_dmy", "tb_status", "last_next_app", "miss_app_days")).alias("k")
+    return keys.groupBy("patient", "visit_dmy", late).agg(last).select("patient", "visit_dmy", "k.*")
+
+
+def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = False,
+           candidates_only: bool = False) -> DataFrame:
     """Visit keys with patient attributes, appointment gap, five lab attachments and transfer.
 
     Gaps always use the whole visit history.  With ``period_only`` the keys
     are cut to the rules' period (and the age rule applied) before labs are
-    attached, so only the needed lab history is read.
+    attached, so only the needed lab history is read.  With ``candidates_only``
+    keys that no cohort would choose are left out.
     """
+    reg.share_visits()
     distinct_keys = visit_keys(reg)
     keys = previous_appointments(distinct_keys)
     days = distinct_keys.select("patient", "visit_dmy")
@@ -212,6 +229,8 @@ def enrich(reg: Register, rules: CascadeRules = GENERAL, period_only: bool = Fal
         in_period = F.col("visit_dmy").between(_lit(rules.start), _lit(rules.end))
         keys = keys.filter(in_period)
         days = days.filter(in_period)
+    if candidates_only:
+        keys = cohort_candidates(keys, rules)
     attrs = reg.patients.select("patient", "facility", "birth_dmy", "haart_dmy", "method_into_art",
                                 "transfer_in_dmy", "outcome", "outcome_dmy", "enrol_date", "folder_number")
     attached = lab_attachments(days.distinct(), lab_days(reg, rules if period_only else None), rules)
@@ -256,7 +275,7 @@ def _chosen(fields: list[str]) -> Column:
 
 def cohort_visits(reg: Register, rules: CascadeRules = GENERAL) -> DataFrame:
     """``(category, patient, chosen visit fields...)``: each patient's visit for each cohort it is in."""
-    return sort_into_cohorts(reg, eligible(reg, rules), rules, _lit(rules.start))
+    return sort_into_cohorts(reg, enrich(reg, rules, period_only=True, candidates_only=True), rules, _lit(rules.start))
 
 
 def sort_into_cohorts(reg: Register, ev: DataFrame, rules: CascadeRules, start: Column,
@@ -405,7 +424,7 @@ def ahd_cascade_trend(spark: SparkSession, root: str) -> DataFrame:
     """
     reg, visited = Register(spark, root), F.col("visit_dmy")
     first_month = F.when(F.month(visited) <= 6, 1).otherwise(7)
-    ev = (enrich(reg, GENERAL).withColumn("_half_start", F.make_date(F.year(visited), first_month, F.lit(1)))
+    ev = (enrich(reg, GENERAL, candidates_only=True).withColumn("_half_start", F.make_date(F.year(visited), first_month, F.lit(1)))
           .filter(F.datediff("_half_start", "birth_dmy") >= GENERAL.min_age_days))
     cohorts = sort_into_cohorts(reg, ev, GENERAL, F.col("_half_start"), ("_half_start",))
     half = F.concat(F.date_format("_half_start", "yyyy"), F.when(F.month("_half_start") == 1, "-H1").otherwise("-H2"))
@@ -503,27 +522,23 @@ def cohort_folder_name(category: str) -> str:
 
 def ahd_report(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None,
                start: str | None = None, end: str | None = None) -> DataFrame:
-    """Whole flagship run written under a dated folder, replacing an earlier run of that date.
+    """Whole flagship run published under a dated folder, replacing an earlier run of that date.
 
     The chosen cohort visits are computed once and written as a table of the
     report; the cascade table and one line list per named cohort are made from
-    it.  Each is written with ``overwrite``, so a rerun of the same date leaves
-    one complete copy.  Returns the cascade counts.
+    it.  All are published together, so readers (``read_edition``) see the earlier
+    run until this one is complete.  Returns the cascade counts.
     """
     rules = GENERAL.with_period(start, end)
     run_date = run_date or dt.date.today().isoformat()
-    folder = report_folder(spark, out, run_date)
-    reg = Register(spark, root)
-    cohort_visits(reg, rules).write.mode("overwrite").parquet(f"{folder}/cohort_visits")
-    cohorts = spark.read.parquet(f"{folder}/cohort_visits")
-    cascade_counts(cohorts, rules=rules).write.mode("overwrite").parquet(f"{folder}/cascade")
+    report = Edition(spark, report_folder(spark, out, run_date))
+    cohorts = report.write("cohort_visits", cohort_visits(Register(spark, root), rules))
+    cascade = report.write("cascade", cascade_counts(cohorts, rules=rules))
     lists = line_lists(cohorts)
     for category in NAMED_COHORTS:
-        (lists.filter(F.col("category") == category)
-         .write.mode("overwrite").parquet(f"{folder}/{cohort_folder_name(category)}"))
-    return (spark.read.parquet(f"{folder}/cascade")
-            .select("category", *COUNTS)
-            .orderBy(category_order(F.col("category"))))
+        report.write(cohort_folder_name(category), lists.filter(F.col("category") == category))
+    report.publish()
+    return cascade.select("category", *COUNTS).orderBy(category_order(F.col("category")))
 
 
 def latest_cd4_distribution(spark: SparkSession, root: str, start: str | None = None,

@@ -9,27 +9,27 @@ from pyspark.sql import functions as F
 
 from carecascade.plans.register import Register
 from carecascade.session import output_root
+from carecascade.sources.editions import Edition
 from carecascade.sources.register import REGISTER_TABLES
 
 
 def register_clean(spark: SparkSession, root: str, out: str | None = None,
                    tables: Sequence[str] = tuple(REGISTER_TABLES)) -> DataFrame:
-    """Clean every register table and write it as Parquet under ``out/<table>``.
+    """Clean every register table and publish all of them together under ``out/clean``.
 
-    A rerun replaces earlier output.  Returns rows read and rows kept (after
-    dropping exact repeats) per table; rows kept are counted from what was
-    written.
+    A rerun replaces earlier output; until it is complete, readers (``read_edition``)
+    see the earlier tables.  Returns rows read and rows kept (after dropping exact
+    repeats) per table; rows kept are counted from what was written.
     """
-    target = output_root(spark, out) + "/clean"
+    cleaned = Edition(spark, output_root(spark, out) + "/clean")
     reg = Register(spark, root)
     parts = []
     for name in tables:
-        path = f"{target}/{name}"
-        reg.cleaned(name).write.mode("overwrite").parquet(path)
+        kept = cleaned.write(name, reg.cleaned(name))
         parts.append(reg.raw(name).select(F.lit(name).alias("table"), F.lit(1).alias("_read"),
                                           F.lit(0).alias("_kept")))
-        parts.append(spark.read.parquet(path).select(F.lit(name).alias("table"), F.lit(0).alias("_read"),
-                                                     F.lit(1).alias("_kept")))
+        parts.append(kept.select(F.lit(name).alias("table"), F.lit(0).alias("_read"), F.lit(1).alias("_kept")))
+    cleaned.publish()
     both = parts[0]
     for part in parts[1:]:
         both = both.unionByName(part)

@@ -237,7 +237,9 @@ def cohort_last_visit(spark: SparkSession, root: str, start: str = "2016-01-01",
     """Per patient and report year (dates shifted back ``lag_months``): latest visit and its gap."""
     reg = Register(spark, root)
     lo, hi = F.lit(_date(start)), F.lit(_date(end))
-    gaps = previous_appointments(visit_keys(reg))
+    # Only a day's last visit can be a year's latest; a patient is joined with a row a day, however many visits it has.
+    gaps = top_per_key(previous_appointments(visit_keys(reg)), ["patient", "visit_dmy"],
+                       [F.col("next_visit_dmy"), F.col("tb_status")])
     pats = reg.patients.select("patient", "enrol_date")
     shifted_visit = F.add_months(F.col("visit_dmy"), -lag_months)
     shifted_enrol = F.add_months(F.col("enrol_date"), -lag_months)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecascade.codes import DRUG_CODES, FREE_TEXT_SKIP_PREFIXES, METHOD_NEW, METHOD_TRANSFER_IN
-from carecascade.functions.text import MISSING_SENTINELS, clean_names, first_number, iso_date, strip_space
+from carecascade.functions.text import clean_names, cleaned_sql
 from carecascade.sources import exports
 from carecascade.session import cut_lineage, output_root
 from carecascade.sources.register import REGISTER_TABLES, load_table, table_path
@@ -56,16 +56,9 @@ def clean_table(raw: DataFrame, name: str) -> DataFrame:
     value; sentinels and typing then work on the trimmed column.
     """
     df = clean_names(raw)
-    trimmed = df.select(*[strip_space(F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns])
-    cols = []
-    for c in df.columns:
-        value = F.when(~F.col(f"`{c}`").isin(*MISSING_SENTINELS), F.col(f"`{c}`"))
-        if c.endswith("_dmy"):
-            value = iso_date(value)
-        elif c in NUMERIC_COLUMNS:
-            value = first_number(value)
-        cols.append(value.alias(c))
-    return trimmed.select(*cols)
+    kinds = ["date" if c.endswith("_dmy") else "number" if c in NUMERIC_COLUMNS else "text" for c in df.columns]
+    trimmed, typed = zip(*map(cleaned_sql, df.columns, kinds))
+    return df.selectExpr(*trimmed).selectExpr(*typed)
 
 
 def with_derived(df: DataFrame, name: str) -> DataFrame:
@@ -148,23 +141,30 @@ class Register:
         attrs = self.patients.select("patient", *[c for c in VISIT_COLUMNS[6:]], "hivp_dmy", "haart")
         return vis.join(attrs, "patient", "left")
 
-    @cached_property
-    def dated_visits(self) -> DataFrame:
-        """Distinct dated visit rows with their free text, partitioned by patient and day.
+    def dated_visits(self, *columns: str) -> DataFrame:
+        """Distinct ``columns`` of dated visits, partitioned by patient and day.
+
+        The partitioning spreads a patient with very many visits over its days.
+        """
+        visits = self._cache.get("shared visits")
+        if visits is None:
+            visits = (self.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
+                      .select(*columns).repartition("patient", "visit_dmy"))
+        return visits.select(*columns).distinct()
+
+    def share_visits(self) -> None:
+        """Read and shuffle visits once for a job that needs both their keys and their free text.
 
-        Visit keys, visit days and free-text results all come from these rows.
-        They are computed once and kept in the checkpoint folder, so the visit
-        table is read and shuffled once however many of the three a job needs;
-        the partitioning spreads a patient with very many visits over its days.
+        What both need is kept in the checkpoint folder and used from then on.
         """
-        rows = (self.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
-                .select(*VISIT_COLUMNS[:4], *FREE_TEXT_COLUMNS).repartition("patient", "visit_dmy").distinct())
-        return cut_lineage(rows, f"{output_root(self.spark)}/checkpoints")
+        if "shared visits" not in self._cache:
+            self._cache["shared visits"] = cut_lineage(self.dated_visits(*VISIT_COLUMNS[:4], *FREE_TEXT_COLUMNS),
+                                                       f"{output_root(self.spark)}/checkpoints")
 
     @cached_property
     def free_text_rows(self) -> DataFrame:
         """CrAg and LAM results typed as visit free text, as lab rows (repeats not removed)."""
-        vis = (self.dated_visits
+        vis = (self.dated_visits("patient", "visit_dmy", *FREE_TEXT_COLUMNS)
                .filter(F.col("user_defined_visit_var2").isNotNull() | F.col("user_defined_visit_var3").isNotNull())
                .join(self.patient_keys, "patient", "left_semi"))
         pairs = F.explode(F.array(
@@ -187,7 +187,7 @@ class Register:
     @cached_property
     def labs(self) -> DataFrame:
         """All lab results plus free-text CrAg and LAM results, repeats dropped."""
-        lab = self.cleaned("lab").select(*LAB_COLUMNS)
+        lab = self.cleaned_with_repeats("lab").select(*LAB_COLUMNS)
         return (lab.unionByName(self.free_text_labs.select(*LAB_COLUMNS))
                 .filter(F.col("patient").isNotNull())
                 .distinct())
@@ -195,8 +195,8 @@ class Register:
     @cached_property
     def measured_labs(self) -> DataFrame:
         """CD4 and viral-load results, repeats dropped; free text never holds these, so visits aren't read."""
-        return (self.cleaned("lab").select(*LAB_COLUMNS)
-                .filter(F.col("patient").isNotNull() & F.col("lab_id").isin("CD4A", "RNA")))
+        return (self.cleaned_with_repeats("lab").select(*LAB_COLUMNS)
+                .filter(F.col("patient").isNotNull() & F.col("lab_id").isin("CD4A", "RNA")).distinct())
 
     def labs_of(self, test: str) -> DataFrame:
         """All distinct results of one test."""

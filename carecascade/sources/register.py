@@ -58,7 +58,9 @@ def read_text_table(spark: SparkSession, path: str, fmt: str = "parquet",
               .option("sep", sep).option("encoding", "UTF-8").option("multiLine", False).csv(path))
     else:
         df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    if all(kind == "string" for _, kind in df.dtypes):
+        return df
+    return df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in df.columns])
 
 
 def conform(df: DataFrame, required: Iterable[str], optional: Iterable[str] = (),
@@ -76,10 +78,10 @@ def conform(df: DataFrame, required: Iterable[str], optional: Iterable[str] = ()
     cols = []
     for name in declared:
         source = by_key.get(name.upper())
-        cols.append(F.col(f"`{source}`").alias(name) if source else F.lit(None).cast("string").alias(name))
+        cols.append(f"`{source}` AS `{name}`" if source else f"CAST(NULL AS STRING) AS `{name}`")
     used = {by_key[c.upper()] for c in declared if c.upper() in by_key}
-    extras = [F.col(f"`{c}`") for c in df.columns if c not in used]
-    return df.select(*cols, *extras)
+    extras = [f"`{c}`" for c in df.columns if c not in used]
+    return df.selectExpr(*cols, *extras)
 
 
 def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carecascade.operators.trends import loess_trend
-from carecascade.plans import ahd, cleaning, hospital, labs
+from carecascade.plans import ahd, cleaning, enrolment, hospital, labs, register
 from tests.rawdata import patient, write_register
 
 
@@ -60,7 +62,8 @@ def test_loess_follows_a_parabola_and_gives_null_for_a_lone_point(spark):
 def scans(df, table: str) -> int:
     """How often the final plan reads a table."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().count(f"/{table}.parquet")
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count(f"/{table}.parquet")
 
 
 def test_measured_results_do_not_read_visits(spark, data_dir):
@@ -76,3 +79,38 @@ def test_hot_patient_is_spread_over_its_days(spark, tmp_path):
     keys = ahd.visit_keys(ahd.Register(spark, folder)).withColumn("p", F.spark_partition_id())
     sizes = [r["count"] for r in keys.groupBy("p").count().collect()]
     assert sum(sizes) == 800 and (len(sizes) == 1 or max(sizes) < 500)
+
+
+def test_a_patient_with_most_visits_brings_two_rows_a_day_to_its_cohorts(spark, tmp_path):
+    """Without any setting for skewed joins, and with the cohorts that all of its visits would give."""
+    days = [(dt.date(2022, 1, 3) + dt.timedelta(days=i)).isoformat() for i in range(30)]
+    visits = [{"PATIENT": "hot", "VISIT_DMY": d, "NEXT_VISIT_DMY": f"202{year}-0{month}-11", "TB_STATUS": str(tb)}
+              for d in days for year in (0, 1, 2) for month in range(1, 8) for tb in range(3)]
+    visits += [{"PATIENT": str(i), "VISIT_DMY": d, "NEXT_VISIT_DMY": "2022-03-01"} for i, d in enumerate(days)]
+    people = [patient("hot")] + [patient(str(i), HAART_DMY=days[i]) for i in range(0, 30, 2)]
+    results = [{"PATIENT": "hot", "LAB_DMY": days[3], "LAB_ID": "RNA", "LAB_V": "5000"},
+               {"PATIENT": "4", "LAB_DMY": days[4], "LAB_ID": "CD4A", "LAB_V": "120"}]
+    reg = ahd.Register(spark, write_register(tmp_path / "r", {"vis": visits, "pat": people, "lab": results}))
+    candidates = ahd.enrich(reg, period_only=True, candidates_only=True)
+    assert max(r["count"] for r in candidates.groupBy("patient", "visit_dmy").count().collect()) <= 2
+    start = F.lit(ahd.GENERAL.start)
+    every = ahd.sort_into_cohorts(reg, ahd.eligible(reg), ahd.GENERAL, start)
+    assert sorted(map(str, ahd.cohort_visits(reg).collect())) == sorted(map(str, every.collect()))
+    assert {r.category for r in every.filter("patient = 'hot'").collect()} == {ahd.RETURNEES}
+
+
+def test_jobs_that_need_visits_once_store_nothing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(register, "cut_lineage", lambda df, fallback: pytest.fail("stored a pass over the visits"))
+    for job in (ahd.appointment_gaps, enrolment.cohort_last_visit, register.free_text_labs, register.lab_register):
+        assert scans(job(spark, f"{data_dir}/sf0.001"), "vis") == 1
+
+
+def test_an_added_column_changes_no_count_of_measured_results(spark, tmp_path):
+    rows = [{"PATIENT": "A", "LAB_DMY": "2022-02-01", "LAB_ID": test, "LAB_V": "150"} for test in ("CD4A", "RNA") for _ in range(2)]
+    visits = [{"PATIENT": "A", "VISIT_DMY": "2022-02-01"}]
+    folder = write_register(tmp_path / "r", {"pat": [patient("A")], "lab": rows, "vis": visits})
+    table = pq.read_table(f"{folder}/lab.parquet")
+    pq.write_table(table.append_column("ENTERED_BY", pa.array(["a", "b", "c", "d"])), f"{folder}/lab.parquet")
+    assert [r.total for r in labs.cd4_summary(spark, folder).collect()] == [1]
+    assert {r.tests for r in labs.lab_volume(spark, folder).collect()} == {1}
+    assert labs.lab_visit_band(spark, folder).count() == 1

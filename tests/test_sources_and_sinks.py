@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecascade.plans import ahd, cleaning
 from carecascade.session import cut_lineage
+from carecascade.sources.editions import Edition, published, read_edition
 from carecascade.sources.register import MissingColumnError, load_register, register_load
 from tests.rawdata import patient, write_register
 
@@ -47,7 +48,7 @@ def test_register_clean_rerun_replaces(spark, data_dir, tmp_path):
     second = {r["table"]: (r["rows_read"], r["rows_kept"]) for r in
               cleaning.register_clean(spark, f"{data_dir}/sf0.001", out).collect()}
     assert first == second
-    assert spark.read.parquet(f"{out}/clean/vis").count() == first["vis"][1]
+    assert read_edition(spark, f"{out}/clean", "vis").count() == first["vis"][1]
 
 
 def test_ahd_report_rerun_leaves_one_copy(spark, data_dir, tmp_path):
@@ -59,10 +60,38 @@ def test_ahd_report_rerun_leaves_one_copy(spark, data_dir, tmp_path):
     folder = ahd.report_folder(spark, out, "2022-07-01")
     lists = ahd.ahd_line_lists(spark, root)
     for category in ahd.NAMED_COHORTS:
-        written = spark.read.parquet(f"{folder}/{ahd.cohort_folder_name(category)}").count()
+        written = read_edition(spark, folder, ahd.cohort_folder_name(category)).count()
         assert written == lists.filter(F.col("category") == category).count()
 
 
+def test_readers_keep_the_earlier_tables_when_a_run_dies_midway(spark, data_dir, tmp_path, monkeypatch):
+    out, root = str(tmp_path / "reports"), f"{data_dir}/sf0.001"
+    folder = ahd.report_folder(spark, out, "2022-07-01")
+    ahd.ahd_report(spark, root, run_date="2022-07-01", out=out)
+    tables = ["cascade", *map(ahd.cohort_folder_name, ahd.NAMED_COHORTS)]
+    before = {t: read_edition(spark, folder, t).inputFiles() for t in tables}
+    whole_write = Edition.write
+
+    def dies(self, table, rows):
+        if table == tables[3]:
+            raise RuntimeError("executor lost")  # made up for the test
+        return whole_write(self, table, rows)
+
+    monkeypatch.setattr(Edition, "write", dies)
+    with pytest.raises(RuntimeError):
+        ahd.ahd_report(spark, root, run_date="2022-07-01", out=out, start="2021-01-01")
+    assert {t: read_edition(spark, folder, t).inputFiles() for t in tables} == before
+    monkeypatch.undo()
+    ahd.ahd_report(spark, root, run_date="2022-07-01", out=out, start="2021-01-01")
+    after = {t: read_edition(spark, folder, t).inputFiles() for t in tables}
+    assert published(spark, folder).count() == 2 and not any(set(after[t]) & set(before[t]) for t in tables)
+
+
+def test_reading_before_anything_is_published_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_edition(spark, str(tmp_path), "cascade")
+
+
 def test_duplicate_rows_by_key(spark, tmp_path):
     vis = [{"PATIENT": "D1", "VISIT_DMY": "2022-01-01", "NEXT_VISIT_DMY": "2022-02-01"},
            {"PATIENT": "D1", "VISIT_DMY": "2022-01-01", "NEXT_VISIT_DMY": "2022-02-01 "},
