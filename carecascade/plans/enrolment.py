@@ -127,14 +127,18 @@ def surviving_cohort_visits(spark: SparkSession, root: str, cutoff: str = "2022-
             .select("patient", "visit_dmy", "next_visit_dmy", "haart_dmy", "outcome", "facility"))
 
 
+def tb_episodes(reg: Register) -> DataFrame:
+    """One row per patient and TB episode, the latest registered."""
+    return top_per_key(reg.cleaned_with_repeats("tb").filter(F.col("patient").isNotNull() & F.col("episode_id").isNotNull())
+                       .select("patient", "episode_id", "reg_dmy", "tb_start_dmy", "tb_end_dmy", "tb_outcome"),
+                       ["patient", "episode_id"], [F.col("reg_dmy")])
+
+
 def tb_visits(reg: Register) -> DataFrame:
     """TB visits with their episode's dates and outcome and the patient's facility."""
     vt = (reg.cleaned("vis_tb").filter(F.col("patient").isNotNull())
           .select("patient", "episode_id", "visit_dmy", "next_visit_dmy").distinct())
-    tb = top_per_key(reg.cleaned("tb").filter(F.col("patient").isNotNull() & F.col("episode_id").isNotNull())
-                     .select("patient", "episode_id", "reg_dmy", "tb_start_dmy", "tb_end_dmy", "tb_outcome"),
-                     ["patient", "episode_id"], [F.col("reg_dmy")])
-    return (vt.join(tb, ["patient", "episode_id"], "left")
+    return (vt.join(tb_episodes(reg), ["patient", "episode_id"], "left")
             .join(reg.patients.select("patient", "facility"), "patient", "left")
             .select("patient", "episode_id", "visit_dmy", "next_visit_dmy", "reg_dmy", "tb_start_dmy",
                     "tb_end_dmy", "tb_outcome", "facility"))

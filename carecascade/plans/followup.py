@@ -34,14 +34,18 @@ def latest_load(loads: DataFrame) -> DataFrame:
                        ["patient"], [F.col("last_vl_date"), F.col("last_vl")])
 
 
+def last_visits(reg: Register, day: Column) -> DataFrame:
+    """Each patient's latest visit up to ``day``: last_visit_dmy, next_visit_dmy and tb_status."""
+    visits = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & (F.col("visit_dmy") <= day))
+              .select("patient", F.col("visit_dmy").alias("last_visit_dmy"), "next_visit_dmy", "tb_status"))
+    return top_per_key(visits, ["patient"], [F.col("last_visit_dmy"), F.col("next_visit_dmy"), F.col("tb_status")])
+
+
 def missed_appointment_list(spark: SparkSession, root: str, as_of: str = "2022-06-30", late_days: int = 90) -> DataFrame:
     """Patients recorded as in care whose last appointment is more than ``late_days`` past, for tracing."""
     reg, day = Register(spark, root), F.lit(dt.date.fromisoformat(as_of))
     patients = reg.patients.filter(F.col("outcome") == OUTCOME_IN_CARE).select("patient", "folder_number", "facility")
-    visits = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & (F.col("visit_dmy") <= day))
-              .select("patient", F.col("visit_dmy").alias("last_visit_dmy"), "next_visit_dmy", "tb_status"))
-    last = top_per_key(visits, ["patient"], [F.col("last_visit_dmy"), F.col("next_visit_dmy"), F.col("tb_status")])
-    overdue = last.withColumn("days_overdue", F.datediff(day, "next_visit_dmy")).filter(F.col("days_overdue") > late_days)
+    overdue = last_visits(reg, day).withColumn("days_overdue", F.datediff(day, "next_visit_dmy")).filter(F.col("days_overdue") > late_days)
     return (patients.join(overdue, "patient")
             .join(latest_load(valued_loads(reg).filter(F.col("lab_dmy") <= day)), "patient", "left")
             .select("patient", "folder_number", "facility", "last_visit_dmy", "next_visit_dmy", "days_overdue",

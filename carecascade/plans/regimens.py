@@ -20,6 +20,7 @@ from carecascade.functions.derive import (age_band_ceiling, age_band_floor, age_
 from carecascade.operators.sequence import top_per_key
 from carecascade.operators.summaries import frequency_table
 from carecascade.operators.temporal import Attachment, active_items, attach_latest, best_per_day
+from carecascade.plans.followup import EXITS
 from carecascade.plans.register import Register
 from carecascade.sources.exports import load_line_list
 from carecascade.sources.register import table_path
@@ -132,6 +133,34 @@ def regimen_timeline(spark: SparkSession, root: str) -> DataFrame:
     return regimen_spans(Register(spark, root).cleaned_with_repeats("art"))
 
 
+def drug_consumption(spark: SparkSession, root: str, first_year: int = 2015, last_year: int = 2022) -> DataFrame:
+    """Patients, patient-days and starts of each drug per facility and month, from which medicines are ordered.
+
+    Episodes of a drug that overlap or adjoin are first joined into one course.
+    """
+    reg, end = Register(spark, root), F.lit(dt.date(last_year + 1, 1, 1))
+    exit_day = F.when(F.col("outcome").isin(*[code for codes in EXITS.values() for code in codes]), F.col("outcome_dmy"))
+    taken = (reg.drugs.filter(F.col("drug").isNotNull() & F.col("art_sd_dmy").isNotNull())
+             .select("patient", "facility", "drug", "art_sd_dmy", "art_ed_dmy")
+             .join(reg.patients.select("patient", exit_day.alias("exit_dmy")), "patient", "left")
+             .withColumn("until", F.least("art_ed_dmy", "exit_dmy", end)).filter(F.col("until") > F.col("art_sd_dmy"))
+             .groupBy("patient", "facility", "drug", F.col("art_sd_dmy").alias("from")).agg(F.max("until").alias("until")))
+    history = Window.partitionBy("patient", "drug").orderBy("from")
+    reached = F.max("until").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    courses = (taken.withColumn("begins", F.coalesce(F.col("from") > reached, F.lit(True)).cast("int"))
+               .withColumn("course", F.sum("begins").over(history))
+               .groupBy("patient", "facility", "drug", "course").agg(F.min("from").alias("from"), F.max("until").alias("until")))
+    opening = F.greatest(F.trunc("from", "month"), F.lit(dt.date(first_year, 1, 1)))
+    months = F.explode(F.expr("sequence(opening, date_sub(until, 1), interval 1 month)"))
+    following = F.add_months("month", 1)
+    days = F.datediff(F.least("until", following), F.greatest("from", "month"))
+    return (courses.withColumn("opening", opening).filter(F.col("until") > F.col("opening")).withColumn("month", months)
+            .groupBy("facility", "month", "drug", "patient")
+            .agg(F.sum(days).alias("days"), F.max(F.col("from") >= F.col("month")).alias("starts"))
+            .groupBy("facility", F.date_format("month", "yyyy-MM").alias("month"), "drug")
+            .agg(F.count(F.lit(1)).alias("patients"), F.sum("days").alias("patient_days"), F.count_if("starts").alias("started")))
+
+
 def current_regimen(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's current regimen from still-open drugs."""
     return current_regimens(Register(spark, root))

@@ -47,7 +47,8 @@ def diff(spark_df, con, sql: str, limit: int = 5):
     """``(missing_from_spark, extra_in_spark)`` samples and counts; empty when equal."""
     cols = spark_df.columns
     got = normalise(tuple(r[c] for c in cols) for r in spark_df.collect())
-    res = con.execute(f"SELECT {', '.join(cols)} FROM ({sql}) q").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in cols)
+    res = con.execute(f"SELECT {quoted} FROM ({sql}) q").fetchall()
     want = normalise(res)
     missing = want - got
     extra = got - want

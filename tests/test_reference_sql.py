@@ -6,11 +6,18 @@ import pytest
 
 from carecascade.plans import (ahd, ahd_sql, cleaning, enrolment, enrolment_sql, hospital, hospital_sql, labs,
                                labs_sql, linelist, linelist_sql, quality, quality_sql, regimens, regimens_sql,
-                               register, register_sql)
+                               linkage, monitoring, monitoring_sql, register, register_sql)
 from carecascade.sources import exports
 from tests.compare import diff, duck
 
 PAIRS = {
+    "care_flow": (monitoring.care_flow, monitoring_sql.CARE_FLOW_SQL),
+    "tests_due": (monitoring.tests_due, monitoring_sql.TESTS_DUE_SQL),
+    "high_vl_followup": (monitoring.high_vl_followup, monitoring_sql.HIGH_VL_FOLLOWUP_SQL),
+    "tb_report": (monitoring.tb_report, monitoring_sql.TB_REPORT_SQL),
+    "drug_consumption": (regimens.drug_consumption, monitoring_sql.DRUG_CONSUMPTION_SQL),
+    "line_list_match": (linkage.line_list_match, monitoring_sql.LINE_LIST_MATCH_SQL),
+    "silent_transfers": (linkage.silent_transfers, monitoring_sql.SILENT_TRANSFERS_SQL),
     "patient_register": (register.patient_register, register_sql.PATIENT_REGISTER_SQL),
     "visit_register": (register.visit_register, register_sql.VISIT_REGISTER_SQL),
     "free_text_labs": (register.free_text_labs, register_sql.FREE_TEXT_LABS_SQL),
