@@ -14,9 +14,13 @@ generalised, those with at least ``remove_from`` removed, wherever they occur in
 the texts that hold the entity.  To count as evidence, a term must stand
 beside the entity in ``min_documents`` documents, of which near-duplicates count
 as one.  So a name in a fixed signature is found from the letters that carry it,
-but words of a passage that was copied many times are not evidence.  An entity
-in fewer documents than that is hidden itself, but no term with it: any rare
-word beside it would look as revealing as a name.
+but words of a passage that was copied many times are not evidence.
+
+Most entities are in fewer documents than that, where any rare word beside them
+would look as revealing as a name.  Two things speak for these.  A term that is
+part of the address itself (Brownlow of brownlow@firm.example) needs no further
+evidence.  And the addresses of one mail domain count as an entity of their own
+too, so what is said beside many of them, such as the firm's name, is found.
 
 A null text counts as empty.  Repeated rows keep a result each.
 """
@@ -148,17 +152,34 @@ def term_counts(docs: DataFrame) -> DataFrame:
             .groupBy("term_hash").agg(F.count(F.lit(1)).alias("documents")))
 
 
+def entities_of(kind: Column, value: Column) -> Column:
+    """What a value stands for, as (entity, own terms): itself, and for an e-mail address its domain."""
+    name = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(rf"({TERM})"))
+    # An initial stands for too many people.
+    parts = F.when(kind == "email", F.filter(name, lambda t: F.length(t) > 1)).otherwise(F.array().cast("array<string>"))
+    itself = F.struct(F.xxhash64(kind, F.lower(value)).alias("entity"), parts.alias("own"))
+    domain = F.struct(F.xxhash64(F.lit("domain"), F.lower(F.substring_index(value, "@", -1))).alias("entity"),
+                      F.array().cast("array<string>").alias("own"))
+    return F.when(kind == "email", F.array(itself, domain)).otherwise(F.array(itself))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, general_from: float, remove_from: float,
                     min_documents: int) -> DataFrame:
     """(entity, term_hash, term, action) for terms that reveal an entity.
 
-    ``found`` has row, group (the same for near-duplicate texts), entity and near terms.
+    ``found`` has row, group (the same for near-duplicate texts), entity, near terms and own terms,
+    which are parts of the entity itself.
     """
     total = docs.count()
-    beside = found.select("row", "group", "entity", F.explode("near").alias("term"))
-    pairs = (beside.withColumn("term", F.lower("term")).groupBy("entity", F.xxhash64("term").alias("term_hash"))
-             .agg(F.min("term").alias("term"), F.count_distinct("row").alias("both"), F.count_distinct("group").alias("groups"))
-             .filter(F.col("groups") >= min_documents))
+
+    def terms(column: str) -> Column:
+        return F.transform(column, lambda t: F.struct(F.lower(t).alias("term"), F.lit(column == "own").alias("own")))
+
+    beside = found.select("row", "group", "entity", F.explode(F.concat(terms("near"), terms("own"))).alias("t"))
+    pairs = (beside.select("row", "group", "entity", "t.*").groupBy("entity", F.xxhash64("term").alias("term_hash"))
+             .agg(F.min("term").alias("term"), F.count_distinct("row").alias("both"), F.count_distinct("group").alias("groups"),
+                  F.max("own").alias("own"))
+             .filter(F.col("own") | (F.col("groups") >= min_documents)))
     entities = found.groupBy(F.col("entity").alias("_entity")).agg(F.count_distinct("row").alias("entity_documents"))
     counts = term_counts(docs).withColumnRenamed("term_hash", "_term_hash")
     information = F.log2(total / F.col("entity_documents"))
@@ -204,7 +225,8 @@ def sanitising_spans(docs: DataFrame, general_from: float = 0.8, remove_from: fl
         F.when(F.size("found") > 0, F.col("text")).alias("text")))
     holders = found.filter(F.size("found") > 0)
     each = (holders.select(F.col("_row").alias("row"), F.explode("found").alias("f"))
-            .select("row", F.xxhash64("f.kind", "f.value").alias("entity"), "f.near"))
+            .select("row", "f.near", F.explode(entities_of(F.col("f.kind"), F.col("f.value"))).alias("e"))
+            .select("row", "near", "e.entity", "e.own"))
     groups = near_duplicates(holders.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
     grouped = each.join(groups, F.col("row") == F.col("_row")).drop("_row")

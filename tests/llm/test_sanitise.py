@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carecascade.llm import sanitise
 
@@ -119,3 +123,43 @@ def test_rows_without_an_own_id_are_cleaned_too(spark):
     clean = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, clean), key=str) == sorted(
         [(None, "write to [email]"), (None, None), (1, "[email] is here"), (1, "here is [email]")], key=str)
+
+
+def test_names_inside_a_rare_address_are_hidden(spark):
+    """Made-up letters whose writers' addresses occur once or twice, beside words that are as rare."""
+    words = [f"{a}{b}{c}{d}" for a in "klmnp" for b in "aeiou" for c in "rstvw" for d in "aeiou"]
+    rows = [(1, f"{words[0]} Winterbourne wrote: {words[1]} j.winterbourne@one.example {words[2]}"),
+            (2, f"{words[3]} ask Tolliver, {words[4]} TOLLIVER@two.example {words[5]}"),
+            (3, f"{words[6]} {words[7]} tolliver@two.example"), (4, "Winterbourne is a village, info is there"),
+            (5, f"{words[8]} for info ask info@three.example")]
+    rows += [(10 + i, f"for info ask {words[20 + i]}") for i in range(90)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1].split() == [words[0], *(["[term]"] if "[term]" in clean[1] else []), "wrote:", words[1], "[email]", words[2]]
+    assert clean[2].split() == [words[3], "ask", ",", words[4], "[email]", words[5]]
+    assert (clean[4], clean[5]) == (rows[3][1], f"{words[8]} for info ask [email]")
+
+
+def test_disclosure_equals_the_measure_worked_out_term_by_term(spark):
+    """A made-up corpus in which terms stand beside an address more or less exclusively."""
+    rows = [(i, " ".join(f"w{'abcdefghij'[i // d % 10]}{'abcdefghij'[d % 10]}" for d in (1, 2, 3, 5, 7))
+             + (f" Often{'xyz'[i % 3]} jo@mail.example" if i % 4 == 0 else f" Often{'xyz'[i % 2]}")) for i in range(120)]
+    holds, beside, counts = defaultdict(set), defaultdict(set), Counter()
+    term = regex.compile(sanitise.TERM)
+    for i, text in rows:
+        counts.update({t.lower() for t in term.findall(text)})
+        spans = sanitise.personal_spans(text)
+        for a, b, _ in spans:
+            holds[text[a:b]].add(i)
+            for t in sanitise.near_terms(text, a, b, spans, term) + ["jo"]:
+                beside[text[a:b], t.lower()].add(i)
+    want = {}
+    for (entity, t), both in beside.items():
+        n = len(holds[entity])
+        share = math.log2(120 * len(both) / (n * counts[t])) / math.log2(120 / n)
+        if share >= 0.3 and (len(both) >= 3 or t == "jo"):
+            want[t] = "remove" if share >= 0.9 else "general"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    each = (sanitise.find_personal_data(docs).select(F.col("doc_id").alias("row"), F.col("doc_id").alias("group"), F.explode("found").alias("f"))
+            .select("row", "group", F.xxhash64("f.value").alias("entity"), "f.near", F.array(F.lit("jo")).alias("own")))
+    got = {r.term: r.action for r in sanitise.revealing_terms(docs, each, 0.3, 0.9, 3).collect()}
+    assert got == want and set(want.values()) == {"remove", "general"}
