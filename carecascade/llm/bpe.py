@@ -9,7 +9,7 @@ itself; decoding maps the pieces' letters back to bytes.
 
 A null text counts as empty and gives no tokens; decoding null or no tokens
 gives no bytes.  Other columns pass through; a column with an output's name is
-replaced.
+replaced.  An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ Turns are ordered by turn number, nulls first, then by role and text, so
 repeated turn numbers have a fixed order and repeated rows stay repeated.  Null
 roles and texts count as empty; rows with a null conversation id form one
 conversation.  One conversation is held in one row: its examples repeat its
-context by definition.
+context by definition.  An empty table gives no examples.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ so whole texts count.
 
 A null text, or one without any letter, gets ``und`` and score 0.  Training uses
 rows with a text and a language; languages are learned from a bounded sample of
-distinct texts (``texts_per_language``).  Other columns pass through.
+distinct texts (``texts_per_language``).  Other columns pass through,
+but for ones named lang_pred or score, which are replaced.  An empty table gives no rows.
 """
 
 from __future__ import annotations

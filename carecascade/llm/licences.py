@@ -17,6 +17,7 @@ or two, and only the version that is stated is returned.
 
 A null text has no words.  Templates of fewer than five words have no shingle
 and are never found.  Repeated rows are one document, told by its doc_id.
+An empty table gives no rows.
 """
 
 from __future__ import annotations

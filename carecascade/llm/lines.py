@@ -18,7 +18,7 @@ A null text has no lines and stays null; a text whose lines all go becomes
 empty.  Rows equal in id and text are one document and get the same result.  A
 null id sorts first.  Other columns pass through; one named deleted_lines is
 replaced, and names that start with ``_`` and match the internal ones are
-reserved.
+reserved.  An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ at all.  Shards keep the work of one large source apart.
 
 A null text has no words and is never taken.  Copies of a document count as
 documents of their own.  Columns named like an output are replaced; names that
-start with ``_mix`` are reserved.
+start with ``_mix`` are reserved.  An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -48,7 +48,7 @@ def fit_centres(sample: np.ndarray, lists: int, steps: int = 10) -> np.ndarray:
     """k-means centres of a sample."""
     centres = sample[np.random.default_rng(SEED).permutation(len(sample))[:lists]]
     for _ in range(steps):
-        nearest = nearest_first(sample, centres)[:, 0]
+        nearest = nearest_centre(sample, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         counts = np.bincount(nearest, minlength=len(centres))[:, None]
@@ -56,6 +56,19 @@ def fit_centres(sample: np.ndarray, lists: int, steps: int = 10) -> np.ndarray:
     return centres
 
 
+def blocks(rows: int, centres: int) -> Iterator[slice]:
+    """Cuts rows so that a block's distances to all centres stay bounded."""
+    size = max(1, PAIRS_AT_ONCE // max(1, centres))
+    return (slice(start, start + size) for start in range(0, rows, size))
+
+
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each vector."""
+    lengths = (centres ** 2).sum(axis=1)
+    found = [np.argmin(lengths - 2 * vectors[part] @ centres.T, axis=1) for part in blocks(len(vectors), len(centres))]
+    return np.concatenate([np.empty(0, int), *found])
+
+
 def nearest_first(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each vector, the centres' numbers from the nearest on."""
     return np.argsort((centres ** 2).sum(axis=1) - 2 * vectors @ centres.T, axis=1, kind="stable")
@@ -129,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probed
     @F.pandas_udf("int")
     def nearest_list(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(nearest_first(lifted(matrix(batch), longest), centres)[:, 0] if len(batch) else [], dtype="int32")
+            yield pd.Series(nearest_centre(lifted(matrix(batch), longest), centres) if len(batch) else [], dtype="int32")
 
     index = stored(vectors.withColumn("group", nearest_list("vector")))
     sizes = {r.group: r["count"] for r in index.groupBy("group").count().collect()}
@@ -146,8 +159,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probed
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         most = math.ceil(probed * len(centres))
-        for batch in batches:
-            if len(batch):
+        for whole in batches:
+            for part in blocks(len(whole), len(centres)):
+                batch = whole.iloc[part]
                 asked = np.column_stack([matrix(batch["vector"]), np.zeros(len(batch))])
                 lists = nearest_first(asked, centres)
                 # With few rows at hand, more lists are read until there are k candidates.

@@ -22,7 +22,8 @@ part of the address itself (Brownlow of brownlow@firm.example) needs no further
 evidence.  And the addresses of one mail domain count as an entity of their own
 too, so what is said beside many of them, such as the firm's name, is found.
 
-A null text counts as empty.  Repeated rows keep a result each.
+A null text counts as empty.  Repeated rows keep a result each.  Other columns pass
+through, but for one named spans, which is replaced.  An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ and a shard returns links that connect its groups, not all pairs in them.
 A text of fewer words than a shingle is one shingle; one without words, or
 null, has fingerprint zero and links like any other.  Rows without an id link
 only through an equal fingerprint.  Rows that share an id are compared by their
-own texts.
+own texts.  An empty table gives no rows.
 """
 
 from __future__ import annotations

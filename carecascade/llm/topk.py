@@ -11,6 +11,7 @@ radius found there rules out most annuli of the others, or all.
 Null vectors, and those with a null or non-finite component or an uncommon
 length, take no part.  Queries that share an id are one query, and rows with
 the query's id aren't candidates.  Scores are exact while they stay below 2**53.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
