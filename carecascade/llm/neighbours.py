@@ -31,14 +31,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecascade.llm.tables import read_table, stored
-from carecascade.llm.vectors import (best_hits, kth_scores, lifted, matrix, ranked, search_groups, squared_length,
-                                     usable_vectors)
+from carecascade.llm.vectors import (PAIRS_AT_ONCE, best_hits, blocks, kth_scores, lifted, matrix, ranked,
+                                     search_groups, squared_length, usable_vectors)
 
 SEED = 11
 BLOCK_COLUMNS = 16
 DOUBT = 2.5
 SAMPLE_PER_LIST = 64
-PAIRS_AT_ONCE = 500_000
 # Blocks are read for all pairs at once until so small a share is left, then pair by pair.
 FEW_LEFT = 0.2
 HITS = "query_id long, vec_id long, score double"
@@ -56,12 +55,6 @@ def fit_centres(sample: np.ndarray, lists: int, steps: int = 10) -> np.ndarray:
     return centres
 
 
-def blocks(rows: int, centres: int) -> Iterator[slice]:
-    """Cuts rows so that a block's distances to all centres stay bounded."""
-    size = max(1, PAIRS_AT_ONCE // max(1, centres))
-    return (slice(start, start + size) for start in range(0, rows, size))
-
-
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of the centre nearest to each vector."""
     lengths = (centres ** 2).sum(axis=1)
@@ -146,15 +139,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probed
 
     index = stored(vectors.withColumn("group", nearest_list("vector")))
     sizes = {r.group: r["count"] for r in index.groupBy("group").count().collect()}
-    queries = (index.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.col("group").alias("home"))
-               .dropDuplicates(["query_id"]))
-    count = queries.count()
+    queries = stored(index.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.col("group").alias("home"))
+                     .dropDuplicates(["query_id"]))
 
     def search(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return scan_list(asking, rows, longest, k)
 
     at_home = queries.withColumn("group", F.col("home")).withColumn("floor", F.lit(None).cast("double"))
-    near = stored(search_groups(at_home, index, sizes, count, search, HITS))
+    near = stored(search_groups(at_home, index, sizes, search, HITS))
     bounded = queries.join(kth_scores(near, k), F.col("query_id") == F.col("_query_id"), "left").drop("_query_id")
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +164,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probed
                 yield out[out["group"].isin(list(sizes))]
 
     away = bounded.mapInPandas(probe, "query_id long, vector array<double>, home int, floor double, group int")
-    return ranked(near.union(search_groups(away, index, sizes, count, search, HITS)), k)
+    return ranked(near.union(search_groups(away, index, sizes, search, HITS)), k)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,6 +12,8 @@ from pyspark.sql import functions as F
 # Rows and queries that meet in one task at a time.
 ROWS_AT_ONCE = 8192
 QUERIES_AT_ONCE = 4096
+# Distances that a task holds at a time.
+PAIRS_AT_ONCE = 500_000
 
 
 def usable_vectors(df: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -44,21 +45,31 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
-def search_groups(queries: DataFrame, rows: DataFrame, group_rows: dict[int, int], query_count: int,
+def blocks(rows: int, others: int) -> Iterator[slice]:
+    """Cuts rows so that a block's distances to all ``others`` stay bounded."""
+    size = max(1, PAIRS_AT_ONCE // max(1, others))
+    return (slice(start, start + size) for start in range(0, rows, size))
+
+
+def search_groups(queries: DataFrame, rows: DataFrame, group_rows: dict[int, int],
                   search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``search`` for every group's queries and rows, in parts of bounded size.
 
     Both tables have a column ``group``; ``group_rows`` has the number of rows
-    of each.  Large groups are dealt into parts that every query of the group
-    meets, and many queries into chunks that every row meets.
+    of each, so it must have few groups.  Large groups are dealt into parts that
+    every query of the group meets, and a group's queries, if many, into chunks
+    that its rows meet.  Rows of groups that no query asks for stay where they are.
     """
-    chunks = max(1, math.ceil(query_count / QUERIES_AT_ONCE))
-    parts = F.create_map(*[F.lit(x) for g, n in (group_rows or {0: 1}).items() for x in (g, math.ceil(n / ROWS_AT_ONCE))])
-    count = F.element_at(parts, F.col("group"))
-    asked = (queries.withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)).cast("int"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), count - 1))))
-    dealt = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
-             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+    asking = {r["group"]: r["count"] for r in queries.groupBy("group").count().collect()}
+    sizes = [(g, -(-group_rows[g] // ROWS_AT_ONCE), -(-n // QUERIES_AT_ONCE)) for g, n in asking.items()]
+    # One row per group: small whatever the number of vectors.
+    cuts = F.broadcast(queries.sparkSession.createDataFrame(sizes, "group int, parts int, chunks int"))
+    asked = (queries.join(cuts, "group").withColumn("chunk", F.pmod(F.xxhash64("query_id"), "chunks").cast("int"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts", "chunks"))
+    dealt = (rows.join(cuts, "group").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("parts", "chunks"))
+    # Queries are rows themselves, so the rows' columns are renamed to themselves to tell both sides apart.
+    dealt = dealt.select(*(F.col(c).alias(c) for c in dealt.columns))
     keys = ["group", "part", "chunk"]
 
     def meet(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:

@@ -31,6 +31,7 @@ def brute(ids: np.ndarray, rows: np.ndarray, query: int, k: int) -> list[tuple[i
 def test_equals_all_products(spark, monkeypatch, seed, at_once):
     monkeypatch.setattr(vectors, "ROWS_AT_ONCE", at_once)
     monkeypatch.setattr(vectors, "QUERIES_AT_ONCE", at_once // 4)
+    monkeypatch.setattr(topk, "ANNULUS_ROWS", at_once // 10)
     data = made_up_vectors(seed)
     usable = vectors.usable_vectors(spark.createDataFrame(data, SCHEMA))
     whole = usable.select("vec_id", F.transform("vector", lambda x: F.floor(64 * x).cast("double")).alias("vector"))
@@ -48,3 +49,23 @@ def test_few_or_no_vectors(spark):
     few = vectors.usable_vectors(spark.createDataFrame([(0, [1.0, 2.0], None), (1, [3.0, 1.0], None)], SCHEMA))
     assert [tuple(r) for r in topk.exact_top(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 5.0)]
     assert topk.exact_top(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_queries_reach_only_annuli_within_their_radius(spark, monkeypatch):
+    """Made-up tight clusters: a query meets its own cluster, not the other rows, which stay unshuffled."""
+    monkeypatch.setattr(topk, "ANNULUS_ROWS", 50)
+    draw = np.random.default_rng(5)
+    centres = np.linalg.qr(draw.normal(size=(16, 16)))[0] * 100
+    rows = centres[np.arange(3200) % 16] + draw.normal(0, 0.1, (3200, 16))
+    met = spark.sparkContext.accumulator(0)
+    searched = topk.annulus_search
+
+    def counting(asked, found, *rest):
+        met.add(len(asked) * len(found))
+        return searched(asked, found, *rest)
+
+    monkeypatch.setattr(topk, "annulus_search", counting)
+    data = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, vector array<double>")
+    got = topk.exact_top(data, F.col("vec_id") % 20 == 0).collect()
+    assert len(got) == 160 * 20 and all(r.vec_id % 16 == r.query_id % 16 for r in got)
+    assert 0 < met.value < 0.25 * 160 * 3200
