@@ -143,21 +143,15 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
                 rows, leaves = shards_of(values.view(np.uint64), masks[part], radius, vantage[part])
                 yield pd.DataFrame({"shard": leaves * PARTS + part, "id": ids[rows], "fingerprint": values[rows]})
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"shard": [], "id": [], "fingerprint": []}, dtype=np.int64), *batches])
-        rows = rows.sort_values(["shard", "fingerprint"], kind="stable")
-        shards, starts = np.unique(rows["shard"].to_numpy(), return_index=True)
-        values, ids = rows["fingerprint"].to_numpy().view(np.uint64), rows["id"].to_numpy()
-        for shard, a, b in zip(shards, starts, [*starts[1:], len(rows)]):
-            within = shard_links(values[a:b], ids[a:b], masks[shard % PARTS], radius, max_distance,
-                                 np.random.default_rng(int(shard)))
-            links = [*within]
-            if links:
-                yield pd.DataFrame({"a": np.concatenate([x for x, _ in links]),
-                                    "b": np.concatenate([y for _, y in links])})
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, shard = rows.sort_values("fingerprint", kind="stable"), int(rows["shard"].iloc[0])
+        links = [*shard_links(rows["fingerprint"].to_numpy().view(np.uint64), rows["id"].to_numpy(),
+                              masks[shard % PARTS], radius, max_distance, np.random.default_rng(shard))]
+        ends = [np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*links) if links else ((), ()))]
+        return pd.DataFrame({"a": ends[0], "b": ends[1]})
 
     placed = prints.select("id", "fingerprint").mapInPandas(place, "shard long, id long, fingerprint long")
-    return placed.repartition("shard").mapInPandas(search, "a long, b long")
+    return placed.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
 def grouped_texts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
