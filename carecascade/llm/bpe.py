@@ -36,8 +36,9 @@ FIRST_LETTER = 256
 TO_LETTERS = {b: FIRST_LETTER + b for b in range(256)}
 TO_BYTES = {FIRST_LETTER + b: b for b in range(256)}
 
-# Parts of texts whose tokens a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_PARTS = 200_000
+# A task remembers the tokens of so many parts of texts, none longer than this, before it starts afresh.
+REMEMBERED_PARTS = 100_000
+REMEMBERED_LETTERS = 32
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -81,10 +82,11 @@ class PartEncoder(dict):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def __missing__(self, part: str) -> list[int]:
-        if len(self) >= REMEMBERED_PARTS:
-            self.clear()
-        letters = part.encode("utf-8").decode("latin-1").translate(TO_LETTERS)
-        ids = self[part] = self.processor.encode(letters)
+        ids = self.processor.encode(part.encode("utf-8").decode("latin-1").translate(TO_LETTERS))
+        if len(part) <= REMEMBERED_LETTERS:
+            if len(self) >= REMEMBERED_PARTS:
+                self.clear()
+            self[part] = ids
         return ids
 
 
