@@ -45,9 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text."""
-    encoded = bpe.encode(docs, bpe.default_vocabulary())
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Token ids of every text, and whether they decode to exactly that text."""
+    vocabulary = bpe.default_vocabulary()
+    both = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return both.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                       (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"))
 
 
 STAGES = [
