@@ -20,7 +20,7 @@ def test_stages_keep_clean_documents(spark, data_dir, tmp_path):
         if name in ("language identification", "line deduplication"):
             assert docs.count() >= 0.8 * before, name
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} <= set(texts)
-    assert docs.filter("n_tokens > 0").count() == docs.count() > 0
+    assert docs.filter("n_tokens > 0 and round_trip").count() == docs.count() > 0
 
 
 def test_wrong_language_labels_are_put_right(spark, data_dir):
