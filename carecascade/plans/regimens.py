@@ -136,29 +136,49 @@ def regimen_timeline(spark: SparkSession, root: str) -> DataFrame:
 def drug_consumption(spark: SparkSession, root: str, first_year: int = 2015, last_year: int = 2022) -> DataFrame:
     """Patients, patient-days and starts of each drug per facility and month, from which medicines are ordered.
 
-    Episodes of a drug that overlap or adjoin are first joined into one course.
+    Episodes of a drug that overlap or adjoin are first joined into one course.  A
+    course only states where it begins and ends: running totals per facility and
+    drug give the months between, so long courses cost no more than short ones.
     """
-    reg, end = Register(spark, root), F.lit(dt.date(last_year + 1, 1, 1))
+    begin, end = F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year + 1, 1, 1))
     exit_day = F.when(F.col("outcome").isin(*[code for codes in EXITS.values() for code in codes]), F.col("outcome_dmy"))
-    taken = (reg.drugs.filter(F.col("drug").isNotNull() & F.col("art_sd_dmy").isNotNull())
-             .select("patient", "facility", "drug", "art_sd_dmy", "art_ed_dmy")
-             .join(reg.patients.select("patient", exit_day.alias("exit_dmy")), "patient", "left")
-             .withColumn("until", F.least("art_ed_dmy", "exit_dmy", end)).filter(F.col("until") > F.col("art_sd_dmy"))
+    taken = (Register(spark, root).drugs_with("outcome_dmy").filter(F.col("drug").isNotNull() & F.col("art_sd_dmy").isNotNull())
+             .withColumn("until", F.least("art_ed_dmy", exit_day, end)).filter(F.col("until") > F.col("art_sd_dmy"))
              .groupBy("patient", "facility", "drug", F.col("art_sd_dmy").alias("from")).agg(F.max("until").alias("until")))
     history = Window.partitionBy("patient", "drug").orderBy("from")
     reached = F.max("until").over(history.rowsBetween(Window.unboundedPreceding, -1))
     courses = (taken.withColumn("begins", F.coalesce(F.col("from") > reached, F.lit(True)).cast("int"))
                .withColumn("course", F.sum("begins").over(history))
-               .groupBy("patient", "facility", "drug", "course").agg(F.min("from").alias("from"), F.max("until").alias("until")))
-    opening = F.greatest(F.trunc("from", "month"), F.lit(dt.date(first_year, 1, 1)))
-    months = F.explode(F.expr("sequence(opening, date_sub(until, 1), interval 1 month)"))
-    following = F.add_months("month", 1)
-    days = F.datediff(F.least("until", following), F.greatest("from", "month"))
-    return (courses.withColumn("opening", opening).filter(F.col("until") > F.col("opening")).withColumn("month", months)
-            .groupBy("facility", "month", "drug", "patient")
-            .agg(F.sum(days).alias("days"), F.max(F.col("from") >= F.col("month")).alias("starts"))
-            .groupBy("facility", F.date_format("month", "yyyy-MM").alias("month"), "drug")
-            .agg(F.count(F.lit(1)).alias("patients"), F.sum("days").alias("patient_days"), F.count_if("starts").alias("started")))
+               .groupBy("patient", "facility", "drug", "course").agg(F.min("from").alias("from"), F.max("until").alias("until"))
+               .withColumns({"earlier_from": F.lag("from").over(history), "earlier_until": F.lag("until").over(history)})
+               .filter(F.col("until") > begin))
+    opening = F.greatest("from", begin)
+    first, last = F.trunc(opening, "month"), F.trunc(F.date_sub("until", 1), "month")
+    # In its first month a patient may already count, and may already have started, with the course before.
+    again = F.coalesce(F.col("earlier_until") > first, F.lit(False))
+    starts = (F.col("from") >= begin) & ~F.coalesce(F.col("earlier_from") >= first, F.lit(False))
+
+    def change(month: Column, running: int, again: Column, unused: Column, started: Column) -> Column:
+        return F.struct(month.alias("month"), F.lit(running).alias("running"), again.cast("int").alias("again"),
+                        unused.alias("unused"), started.cast("int").alias("started"))
+
+    after, none = F.add_months(last, 1), F.lit(0)
+    changes = F.explode(F.array(change(first, 1, again, F.datediff(opening, first), starts),
+                                change(last, 0, none, F.datediff(after, "until"), none), change(after, -1, none, none, none)))
+    months = Window.partitionBy("facility", "drug").orderBy("month")
+    totals = (courses.select("facility", "drug", changes.alias("c")).groupBy("facility", "drug", "c.month")
+              .agg(*[F.sum(f"c.{n}").alias(n) for n in ("running", "again", "unused", "started")])
+              .withColumn("running", F.sum("running").over(months)).withColumn("next", F.lead("month").over(months))
+              .filter("running > 0").withColumn("changed", F.col("month"))
+              .withColumn("month", F.explode(F.expr("sequence(changed, add_months(next, -1), interval 1 month)"))))
+
+    def here(name: str) -> Column:
+        return F.when(F.col("month") == F.col("changed"), F.col(name)).otherwise(0)
+
+    length = F.datediff(F.add_months("month", 1), "month")
+    return totals.select("facility", F.date_format("month", "yyyy-MM").alias("month"), "drug",
+                         (F.col("running") - here("again")).alias("patients"),
+                         (F.col("running") * length - here("unused")).alias("patient_days"), here("started").alias("started"))
 
 
 def current_regimen(spark: SparkSession, root: str) -> DataFrame:

@@ -52,3 +52,11 @@ def test_hot_patient_join_is_split_before_a_per_patient_aggregate(spark):
     attr = {str(i): i % 7 for i in range(500)} | {"hot": 3}
     assert {p: (r.n, r.m.day, r.m.attr) for p, r in rows.items()} == \
         {p: (len(days), max(days), attr[p]) for p, days in want.items()}
+
+
+def test_long_courses_are_counted_without_a_row_per_patient_and_month(spark, data_dir):
+    """Patients are grouped by course only; months appear once totals per facility and drug are known."""
+    plan = regimens.drug_consumption(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    months = next(i for i, line in enumerate(plan) if "Generate explode(sequence(" in line)
+    below = [line for line in plan[months:] if "Aggregate [" in line]
+    assert "patient" not in below[0] and "month" in below[0]
