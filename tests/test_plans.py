@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carecascade.plans import ahd, labs, regimens
+from carecascade.plans import ahd, cleaning, labs, regimens
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -54,6 +54,15 @@ def test_hot_patient_join_is_split_before_a_per_patient_aggregate(spark):
         {p: (len(days), max(days), attr[p]) for p, days in want.items()}
 
 
+@pytest.mark.parametrize("job", [cleaning.visit_missing_profile])
+def test_visits_are_dealt_out_before_they_are_grouped(spark, data_dir, job):
+    """Rows that hardly repeat are not grouped within each part of the input, which would hold the part in memory."""
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "VISIT_DMY" in line)
+    exchange = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in plan[exchange:scan])
+
+
 def test_long_courses_are_counted_without_a_row_per_patient_and_month(spark, data_dir):
     """Patients are grouped by course only; months appear once totals per facility and drug are known."""
     plan = regimens.drug_consumption(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().splitlines()
