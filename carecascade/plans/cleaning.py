@@ -44,6 +44,8 @@ def duplicate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame
     least 2).  Nulls compare equal within the key, as grouping treats them.
     """
     cols = list(key) if key else list(df.columns)
+    if not key:  # few whole rows repeat, so counting before they are dealt out would only fill memory
+        df = df.repartition(*cols)
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
