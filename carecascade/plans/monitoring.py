@@ -43,7 +43,7 @@ def care_flow(spark: SparkSession, root: str, first_year: int = 2015, last_year:
     reg, first, last = Register(spark, root), first_year * 4, last_year * 4 + 3
     facts = reg.patients.select("patient", "facility", "outcome", "outcome_dmy")
     visits = (reg.cleaned_with_repeats("vis").filter(F.col("patient").isNotNull() & F.col("visit_dmy").isNotNull())
-              .select("patient", "visit_dmy", "next_visit_dmy", "tb_status"))
+              .select("patient", "visit_dmy", "next_visit_dmy", "tb_status").repartition("patient", "visit_dmy"))
     # One row per patient and day, so a window over a patient holds at most a row for each calendar day.
     days = top_per_key(visits, ["patient", "visit_dmy"], [F.col("next_visit_dmy"), F.col("tb_status")])
     history = Window.partitionBy("patient").orderBy("visit_dmy")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carecascade.plans import ahd, cleaning, labs, regimens
+from carecascade.plans import ahd, cleaning, labs, monitoring, regimens
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -54,7 +54,7 @@ def test_hot_patient_join_is_split_before_a_per_patient_aggregate(spark):
         {p: (len(days), max(days), attr[p]) for p, days in want.items()}
 
 
-@pytest.mark.parametrize("job", [cleaning.visit_missing_profile, cleaning.visit_duplicates])
+@pytest.mark.parametrize("job", [cleaning.visit_missing_profile, cleaning.visit_duplicates, monitoring.care_flow])
 def test_visits_are_dealt_out_before_they_are_grouped(spark, data_dir, job):
     """Rows that hardly repeat are not grouped within each part of the input, which would hold the part in memory."""
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
