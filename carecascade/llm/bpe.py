@@ -17,8 +17,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ TO_BYTES = {FIRST_LETTER + b: b for b in range(256)}
 # A task remembers the tokens of so many parts of texts, none longer than this, before it starts afresh.
 REMEMBERED_PARTS = 100_000
 REMEMBERED_LETTERS = 32
+# Rows of a batch that are turned into results at a time, so that a task never holds the results of a whole batch.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -74,15 +76,22 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return pieces + _message(2, trainer) + _message(3, normaliser)
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in smaller pieces that share their memory."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 class PartEncoder(dict):
-    """Token ids of text parts, encoded when first asked for."""
+    """Token ids of text parts as the bytes of 32-bit integers, encoded when first asked for."""
 
     def __init__(self, model: bytes):
         super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
-    def __missing__(self, part: str) -> list[int]:
-        ids = self.processor.encode(part.encode("utf-8").decode("latin-1").translate(TO_LETTERS))
+    def __missing__(self, part: str) -> bytes:
+        ids = array("i", self.processor.encode(part.encode("utf-8").decode("latin-1").translate(TO_LETTERS))).tobytes()
         if len(part) <= REMEMBERED_LETTERS:
             if len(self) >= REMEMBERED_PARTS:
                 self.clear()
@@ -98,11 +107,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, encoder = regex.compile(pattern), PartEncoder(model)
-        for batch in batches:
-            rows = [np.fromiter(chain.from_iterable(map(encoder.__getitem__, split.findall(t.as_py() or ""))), np.int32)
-                    for t in batch]
-            ends = np.cumsum([0, *map(len, rows)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        for texts in slices(batches):
+            rows = [b"".join(map(encoder.__getitem__, split.findall(t.as_py() or ""))) for t in texts]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return docs.withColumn(ids, token_ids(F.col(text)))
 
@@ -114,12 +122,14 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", decoded: str
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [processor.id_to_piece(i).translate(TO_BYTES).encode("latin-1", "replace")
-                  for i in range(processor.get_piece_size())]
-        for batch in batches:
-            values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([b"".join(map(pieces.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])],
-                           pa.binary())
+        pieces = pa.array([processor.id_to_piece(i).translate(TO_BYTES).encode("latin-1", "replace")
+                           for i in range(processor.get_piece_size())], pa.binary())
+        del processor
+        for rows in slices(batches):
+            # The tokens' bytes lie one after the other, so a row's text is what lies between its first and last token.
+            tokens, ends = pieces.take(rows.flatten()), rows.offsets.to_numpy()
+            starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)
+            yield pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts[ends - ends[0]]), tokens.buffers()[2]])
 
     return df.withColumn(decoded, token_bytes(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 

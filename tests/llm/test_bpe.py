@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -49,3 +50,15 @@ def test_digests(spark, reference):
     assert got[1].ids_sha256 == hashlib.sha256(ids.encode()).hexdigest()
     assert (got[2].n_tokens, got[2].decoded_sha256) == (0, hashlib.sha256(b"").hexdigest())
     assert bpe.token_digests(docs.limit(0), bpe.default_vocabulary()).count() == 0
+
+
+def test_results_come_a_few_rows_at_a_time(spark):
+    """A task holds the results of a few rows only, and gives every row its own text and order back."""
+    batch = pa.array(range(2 * bpe.ROWS_AT_ONCE + 1))
+    assert [len(rows) for rows in bpe.slices(iter([batch, batch.slice(0, 0)]))] == [bpe.ROWS_AT_ONCE, bpe.ROWS_AT_ONCE, 1]
+    docs = spark.range(len(batch)).selectExpr("id", "CASE WHEN id % 3 > 0 THEN repeat(concat('n', id, ' '), int(id % 5)) END AS text").coalesce(1)
+    out = bpe.decode(bpe.encode(docs, bpe.default_vocabulary()), bpe.default_vocabulary())
+    assert out.count() == len(batch)
+    assert out.filter("decoded <=> binary(coalesce(text, ''))").count() == len(batch)
+    empty = docs.filter("text is null").limit(3)
+    assert [bytes(r.decoded) for r in bpe.decode(bpe.encode(empty, bpe.default_vocabulary()), bpe.default_vocabulary()).collect()] == [b""] * 3
