@@ -5,7 +5,7 @@ so nothing here pairs every row of a patient with every other row of that
 patient.  Instead:
 
 * Band joins that return every match bucket the date axis by the band width
-  and equi-join on ``(key, bucket)``; each anchor meets at most two buckets.
+  and equi-join on ``(key, bucket)``; each event is in at most two buckets.
 * "Latest match in a band" first reduces events to one row per key and day and
   anchors to distinct key-days, then runs one window over their union: the
   latest event up to the band's end, kept when it is not before the band's
@@ -33,38 +33,25 @@ def _day(col: Column) -> Column:
 # ---------------------------------------------------------------- band join (all matches)
 
 def band_join(left: DataFrame, right: DataFrame, by: Sequence[str], anchor: str, date: str,
-              lo: int, hi: int, left_key: Sequence[str] | None = None) -> DataFrame:
+              lo: int, hi: int) -> DataFrame:
     """Left range join: every right row with ``anchor+lo <= date <= anchor+hi`` and equal ``by``.
 
-    ``left_key`` (default: all left columns) identifies a left row; a left row
-    without a match appears once with null right columns.  Null anchors or
-    dates match nothing.  The join is an equi-join on ``by`` plus a date bucket
-    of width ``hi-lo+1``, so the work is proportional to the matches.
+    A left row without a match appears once with null right columns.  Null
+    anchors or dates match nothing.  The join is an equi-join on ``by`` plus a
+    date bucket of width ``hi-lo+1``: a left row is in one bucket, a right row in
+    the two at most that its band touches, so left rows are joined only once.
     """
     width = hi - lo + 1
-    by = list(by)
-    key = list(left_key) if left_key else list(left.columns)
-    right_cols = [c for c in right.columns if c not in by]
-    r = (right.filter(F.col(date).isNotNull())
-         .withColumn("_bucket", F.floor(_day(F.col(date)) / width)))
-    first = F.floor((_day(F.col(anchor)) + lo) / width)
-    last = F.floor((_day(F.col(anchor)) + hi) / width)
-    lx = (left.filter(F.col(anchor).isNotNull()).select(*key)
-          .withColumn("_bucket", F.explode(F.array_distinct(F.array(first, last)))))
-    matches = (lx.join(r, by + ["_bucket"], "inner")
-               .filter(F.col(date).between(F.date_add(F.col(anchor), lo), F.date_add(F.col(anchor), hi)))
-               .drop("_bucket"))
-    m = matches.select(*[F.col(c).alias("_k_" + c) for c in key], *right_cols)
-    joined = left.join(m, _key_condition(left, m, key), "left")
-    return joined.drop(*["_k_" + c for c in key])
-
-
-def _key_condition(left: DataFrame, m: DataFrame, key: Sequence[str]) -> Column:
-    cond = None
-    for c in key:
-        term = left[c].eqNullSafe(m["_k_" + c])
-        cond = term if cond is None else cond & term
-    return cond
+    touched = [F.floor((_day(F.col(date)) - reach) / width) for reach in (hi, lo)]
+    events = (right.filter(F.col(date).isNotNull())
+              .withColumn("_event_bucket", F.explode(F.array_distinct(F.array(*touched))))
+              .withColumnsRenamed({c: "_event_" + c for c in by}))
+    near = ((F.col("_bucket") == F.col("_event_bucket"))
+            & F.col(date).between(F.date_add(F.col(anchor), lo), F.date_add(F.col(anchor), hi)))
+    for c in by:
+        near = near & (F.col(c) == F.col("_event_" + c))
+    return (left.withColumn("_bucket", F.floor(_day(F.col(anchor)) / width)).join(events, near, "left")
+            .drop("_bucket", "_event_bucket", *["_event_" + c for c in by]))
 
 
 # ---------------------------------------------------------------- latest match in a band

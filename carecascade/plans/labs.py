@@ -39,7 +39,7 @@ def lab_visit_matches(reg: Register, test: str = "CD4A", lo: int = -7, hi: int =
     # Rows that differ in their episode only are different results, so each is matched.
     labs = (reg.labs_of(test).filter(F.col("lab_v").isNotNull() | F.col("lab_t").isNotNull())
             .select("patient", "lab_dmy", "lab_v", "lab_t"))
-    return band_join(keys, labs, ["patient"], "visit_dmy", "lab_dmy", lo, hi, VISIT_KEY).select(
+    return band_join(keys, labs, ["patient"], "visit_dmy", "lab_dmy", lo, hi).select(
         *VISIT_KEY, "lab_dmy", "lab_v", "lab_t")
 
 

@@ -106,6 +106,11 @@ def test_jobs_that_need_visits_once_store_nothing(spark, data_dir, monkeypatch):
     assert enrolment.cohort_last_visit(spark, f"{data_dir}/sf0.001").columns
 
 
+def test_visits_meet_their_results_in_one_join(spark, data_dir):
+    """Visits without a result come out of the same join, so visits are read and shuffled for it once."""
+    assert scans(labs.lab_visit_band(spark, f"{data_dir}/sf0.001"), "vis") == 1
+
+
 def test_an_added_column_changes_no_count_of_measured_results(spark, tmp_path):
     rows = [{"PATIENT": "A", "LAB_DMY": "2022-02-01", "LAB_ID": test, "LAB_V": "150"} for test in ("CD4A", "RNA") for _ in range(2)]
     visits = [{"PATIENT": "A", "VISIT_DMY": "2022-02-01"}]
