@@ -25,7 +25,7 @@ def register_clean(spark: SparkSession, root: str, out: str | None = None,
     reg = Register(spark, root)
     parts = []
     for name in tables:
-        kept = cleaned.write(name, reg.cleaned(name))
+        kept = cleaned.write(name, reg.cleaned(name, counted=True))
         parts.append(reg.raw(name).select(F.lit(name).alias("table"), F.lit(1).alias("_read"),
                                           F.lit(0).alias("_kept")))
         parts.append(kept.select(F.lit(name).alias("table"), F.lit(0).alias("_read"), F.lit(1).alias("_kept")))
@@ -68,4 +68,4 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def visit_missing_profile(spark: SparkSession, root: str, table: str = "vis") -> DataFrame:
     """Missing values per column of a cleaned register table (default: visits)."""
-    return missing_profile(Register(spark, root).cleaned(table))
+    return missing_profile(Register(spark, root).cleaned(table, counted=True))

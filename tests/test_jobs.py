@@ -111,6 +111,16 @@ def test_visits_meet_their_results_in_one_join(spark, data_dir):
     assert scans(labs.lab_visit_band(spark, f"{data_dir}/sf0.001"), "vis") == 1
 
 
+def test_a_large_table_is_dealt_into_more_parts_to_drop_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(register, "ROWS_A_TASK", 10)
+    rows = [{"PATIENT": str(i), "VISIT_DMY": "2022-02-01"} for i in range(100)] * 2
+    folder = write_register(tmp_path / "r", {"vis": rows})
+    vis = register.Register(spark, folder).cleaned("vis", counted=True)
+    assert vis.rdd.getNumPartitions() == 21 and vis.count() == 100
+    monkeypatch.setattr(register, "ROWS_A_TASK", 1000)
+    assert register.Register(spark, folder).cleaned("vis", counted=True).count() == 100
+
+
 def test_an_added_column_changes_no_count_of_measured_results(spark, tmp_path):
     rows = [{"PATIENT": "A", "LAB_DMY": "2022-02-01", "LAB_ID": test, "LAB_V": "150"} for test in ("CD4A", "RNA") for _ in range(2)]
     visits = [{"PATIENT": "A", "VISIT_DMY": "2022-02-01"}]
