@@ -116,22 +116,17 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
-    """``df`` with the bytes that each row's token ids stand for."""
-    model = serialise_model(read_ranks(vocabulary))
-
-    @F.arrow_udf("binary")
-    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = pa.array([processor.id_to_piece(i).translate(TO_BYTES).encode("latin-1", "replace")
-                           for i in range(processor.get_piece_size())], pa.binary())
-        del processor
-        for rows in slices(batches):
-            # The tokens' bytes lie one after the other, so a row's text is what lies between its first and last token.
-            tokens, ends = pieces.take(rows.flatten()), rows.offsets.to_numpy()
-            starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)
-            yield pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts[ends - ends[0]]), tokens.buffers()[2]])
-
-    return df.withColumn(decoded, token_bytes(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+    """``df`` with the bytes that each row's token ids stand for.
+
+    Each id is looked up in the model's list of pieces by a Spark expression, so
+    a task that has just encoded its texts needs no second Python worker.
+    """
+    processor = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(read_ranks(vocabulary)))
+    # Bytes are written as the first 256 characters here; none of these separates pieces.
+    pieces = F.split(F.lit(chr(FIRST_LETTER).join(
+        processor.id_to_piece(i).translate(TO_BYTES) for i in range(processor.get_piece_size()))), chr(FIRST_LETTER))
+    text = F.array_join(F.transform(F.col(ids), lambda i: pieces[i]), "")
+    return df.withColumn(decoded, F.coalesce(F.encode(text, "ISO-8859-1"), F.lit(b"")))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -62,3 +62,9 @@ def test_results_come_a_few_rows_at_a_time(spark):
     assert out.filter("decoded <=> binary(coalesce(text, ''))").count() == len(batch)
     empty = docs.filter("text is null").limit(3)
     assert [bytes(r.decoded) for r in bpe.decode(bpe.encode(empty, bpe.default_vocabulary()), bpe.default_vocabulary()).collect()] == [b""] * 3
+
+
+def test_decoding_needs_no_second_python_worker(spark):
+    docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+    both = bpe.decode(bpe.encode(docs, bpe.default_vocabulary()), bpe.default_vocabulary())
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
