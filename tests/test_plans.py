@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carecascade.plans import ahd, cleaning, labs, monitoring, regimens
+from carecascade.plans.register import clean_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -69,3 +70,12 @@ def test_long_courses_are_counted_without_a_row_per_patient_and_month(spark, dat
     months = next(i for i, line in enumerate(plan) if "Generate explode(sequence(" in line)
     below = [line for line in plan[months:] if "Aggregate [" in line]
     assert "patient" not in below[0] and "month" in below[0]
+
+
+def test_filtered_values_are_cleaned_once(spark):
+    """A filter on cleaned columns uses their values, it doesn't clean the text again."""
+    raw = spark.createDataFrame([("p", "2020-01-02", " 5"), ("p", "x", "6"), (None, "2020-01-03", "7")], "PATIENT string, LAB_DMY string, LAB_V string")
+    kept = clean_table(raw, "lab").filter("patient is not null and lab_dmy between '2020-01-01' and '2020-12-31' and lab_v > 1")
+    assert [tuple(map(str, r)) for r in kept.collect()] == [("p", "2020-01-02", "5.0")]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("RLIKE("), plan.count("regexp_extract(")) == (1, 1)
