@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -99,6 +100,33 @@ def test_a_patient_with_most_visits_brings_two_rows_a_day_to_its_cohorts(spark,
     assert {r.category for r in every.filter("patient = 'hot'").collect()} == {ahd.RETURNEES}
 
 
+@pytest.mark.parametrize("rules", [ahd.GENERAL, ahd.SITE])
+def test_cohorts_from_patient_days_equal_those_from_every_visit(spark, tmp_path, rules):
+    """Repeated visits, several a day, missing appointments, free text beside lab results, and patients nobody registered."""
+    rnd = random.Random(3)  # all rows are made up
+
+    def day(first: int, last: int) -> str:
+        return (rules.start + dt.timedelta(days=rnd.randint(first, last))).isoformat()
+
+    visits = [{"PATIENT": str(rnd.randrange(200)), "VISIT_DMY": day(-200, 190), "NEXT_VISIT_DMY": rnd.choice([None, day(-330, 190)]),
+               "TB_STATUS": rnd.choice([None, "0", "1"]), "USER_DEFINED_VISIT_VAR2": rnd.choice([None, "pos", "neg", "?"]),
+               "USER_DEFINED_VISIT_VAR3": rnd.choice([None, "Positif", "n"])} for _ in range(600)]
+    visits += [{**v, "NEXT_VISIT_DMY": rnd.choice([v["NEXT_VISIT_DMY"], None, day(-330, 0)]), "USER_DEFINED_VISIT_VAR2": "neg"} for v in visits[:400]]
+    labs_ = [{"PATIENT": str(rnd.randrange(80)), "LAB_DMY": day(-100, 190), "LAB_ID": rnd.choice(["CD4A", "CD4A", "RNA", "CRAG", "LAM"]),
+              "LAB_V": str(rnd.randrange(3000)), "LAB_T": rnd.choice(["+", "-", "unclear"])} for _ in range(900)]
+    started = {v["PATIENT"]: v["VISIT_DMY"] for v in visits if int(v["PATIENT"]) % 3 == 0}
+    people = [patient(str(i), HAART_DMY=started.get(str(i), day(-900, -400))) for i in range(150)]
+    reg = ahd.Register(spark, write_register(tmp_path / "r", {"vis": visits, "pat": people, "lab": labs_}))
+    every = ahd.sort_into_cohorts(reg, ahd.eligible(reg, rules), rules, F.lit(rules.start)).collect()
+    assert sorted(map(str, ahd.cohort_visits(reg, rules).collect())) == sorted(map(str, every))
+    assert {r.category for r in every} == set(ahd.CATEGORIES) and any(r.crag_value for r in every)
+
+
+def test_cohorts_of_all_half_years_take_one_pass_over_the_visits(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(register, "cut_lineage", lambda df, fallback: pytest.fail("stored a pass over the visits"))
+    assert scans(ahd.ahd_cascade_trend(spark, f"{data_dir}/sf0.001"), "vis") == 1
+
+
 def test_jobs_that_need_visits_once_store_nothing(spark, data_dir, monkeypatch):
     monkeypatch.setattr(register, "cut_lineage", lambda df, fallback: pytest.fail("stored a pass over the visits"))
     for job in (ahd.appointment_gaps, register.free_text_labs, register.lab_register):
