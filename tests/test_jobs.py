@@ -127,6 +127,16 @@ def test_cohorts_of_all_half_years_take_one_pass_over_the_visits(spark, data_dir
     assert scans(ahd.ahd_cascade_trend(spark, f"{data_dir}/sf0.001"), "vis") == 1
 
 
+def test_patients_are_counted_without_comparing_whole_visits(spark, tmp_path):
+    visits = [{"PATIENT": p, "VISIT_DMY": d, "WHO_STAGE": w} for p in ("1", "2", "3") for d in ("2022-02-01", "2022-03-01") for w in "12"]
+    visits += [{"PATIENT": "4", "VISIT_DMY": "2021-12-31"}]
+    people = [patient("1"), patient("1", HAART_DMY="2010-01-01"), patient("2", BIRTH_DMY="2020-01-01"), patient("4")]
+    seen = ahd.patients_seen(spark, write_register(tmp_path / "r", {"vis": visits, "pat": people}))
+    assert [r.patients for r in seen.collect()] == [1]
+    plan = seen._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("Aggregate [" in line and "who_stage" in line for line in plan)
+
+
 def test_jobs_that_need_visits_once_store_nothing(spark, data_dir, monkeypatch):
     monkeypatch.setattr(register, "cut_lineage", lambda df, fallback: pytest.fail("stored a pass over the visits"))
     for job in (ahd.appointment_gaps, register.free_text_labs, register.lab_register):
